@@ -120,6 +120,27 @@ def prevalence(records: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ("
     return counts.select(*ALLELE_KEY, *keep, "carrier_count", "total_samples", "called_samples", "allele_count")
 
 
+def prevalence_of_alleles(alleles: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ("chrom", "pos", "ref", "alt")) -> DataFrame:
+    """Prevalence counts for already exploded alleles (with their line's ``format`` and ``calls``).
+
+    Meant for a filtered allele set, where counting per allele row is cheaper
+    than going back to the lines.
+    """
+    gts = F.transform(G.line_gt_texts("calls", "format"), lambda g: G.gt_alleles(g))
+    allele = F.col("alt_idx").cast("string")
+    counted = alleles.select(*ALLELE_KEY, *keep, gts.alias("_gts")).select(
+        *ALLELE_KEY,
+        *keep,
+        _carriers(F.col("_gts"), allele).alias("carrier_count"),
+        _called_samples(F.col("_gts")).alias("called_samples"),
+        _copies(F.col("_gts"), allele).alias("allele_count"),
+    )
+    sizes = bounded_broadcast(shard_sample_lists(shards).select("shard_id", F.col("n_samples").alias("total_samples")))
+    return counted.join(sizes, "shard_id", "left").select(
+        *ALLELE_KEY, *keep, "carrier_count", "total_samples", "called_samples", "allele_count"
+    )
+
+
 def allele_frequency(records: DataFrame, shards: DataFrame) -> DataFrame:
     """Frequency among called alleles and carrier rate among called samples.
 

@@ -73,8 +73,8 @@ def number_rows(df: DataFrame, order_by: list, name: str = "row_number") -> Data
     ordered = reliable_checkpoint(df.orderBy(*order_by).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = ordered.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = ordered.join(bounded_broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("long")).drop("_mid", "_part", "_offset")
+    sizes = ordered.groupBy(part.alias("_nr_part")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_nr_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    numbered = ordered.join(bounded_broadcast(offsets), part == F.col("_nr_part"))
+    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("long")).drop("_mid", "_nr_part", "_offset")
