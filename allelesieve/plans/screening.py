@@ -175,10 +175,23 @@ def sample_finding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def panel_prevalence(t: CohortTables, mode: str = COMPAT) -> DataFrame:
+    """Carriers, cohort size, called samples and allele copies of each P/LP panel allele."""
+    return prevalence_of_alleles(pathogenic_alleles(t, mode), t.shards)
+
+
 def pathogenic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers, cohort size, called samples and allele copies of each P/LP panel allele."""
-    t = CohortTables(spark, tables_dir)
-    return prevalence_of_alleles(pathogenic_alleles(t, COMPAT), t.shards)
+    return panel_prevalence(CohortTables(spark, tables_dir), COMPAT)
+
+
+def tag_counts(t: CohortTables, mode: str = COMPAT) -> DataFrame:
+    """``sample, tag, n``: how many of a person's findings carry each tag.
+
+    The long form of the per-person tag lists; a partial aggregation, so a
+    person or tag with many findings is combined before the shuffle.
+    """
+    return resolved_findings(t, mode).groupBy("sample", "tag").agg(F.count("*").alias("n"))
 
 
 def write_prevalence(prevalence: DataFrame, path: str) -> str:

@@ -7,7 +7,8 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +31,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CohortTables:
-    """Lazy accessors for the input tables in ``tables_dir``."""
+    """Lazy accessors for the input tables in ``tables_dir``.
+
+    ``frames`` supplies some or all tables as DataFrames instead (for input
+    built by another job); a table not named there is read from the folder.
+    """
 
     spark: SparkSession
     tables_dir: str
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame], tables_dir: str = "") -> "CohortTables":
+        unknown = set(frames) - set(TABLE_NAMES)
+        if unknown:
+            raise ValueError(f"unknown input tables: {sorted(unknown)}")
+        return cls(spark, tables_dir, dict(frames))
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if not self.tables_dir:
+            raise ValueError(f"table {name} was neither given nor has a folder to be read from")
         return read_table(self.spark, self.tables_dir, name)
 
     @property
