@@ -71,24 +71,25 @@ def _geneinfo_rules_strict(geneinfos: DataFrame, rules: DataFrame) -> DataFrame:
     return matched.groupBy("GENEINFO").agg(F.min_by(F.struct("gene", "rule", "rule_name"), "_at").alias("_r"))
 
 
-def attach_rules(alleles: DataFrame, rules: DataFrame, mode: str = COMPAT, on_unmatched: str = "drop") -> DataFrame:
-    """Give each allele its gene and rule from its GENEINFO.
+def rule_lookup(geneinfos: DataFrame, rules: DataFrame, mode: str = COMPAT) -> DataFrame:
+    """``GENEINFO, gene, rule, rule_name`` for each distinct GENEINFO string that has a rule.
 
     compat: the first rule gene (by ordinal) that is a case-insensitive
     substring of GENEINFO. strict: the first GENEINFO symbol with a rule.
-    Alleles without a match are dropped; ``on_unmatched='error'`` fails the
-    job instead. The match is computed once per distinct GENEINFO and
-    joined back, broadcast when small.
     """
-    geneinfos = alleles.select("GENEINFO").where(F.col("GENEINFO").isNotNull()).distinct()
+    distinct = geneinfos.select("GENEINFO").where(F.col("GENEINFO").isNotNull()).distinct()
     if check_mode(mode) == COMPAT:
-        matched = _geneinfo_rules_compat(geneinfos, rules)
+        matched = _geneinfo_rules_compat(distinct, rules)
     else:
-        matched = _geneinfo_rules_strict(geneinfos, rules)
-    lookup = bounded_broadcast(
-        matched.select("GENEINFO", F.col("_r.gene").alias("gene"), F.col("_r.rule").alias("rule"), F.col("_r.rule_name").alias("rule_name")),
-        BROADCAST_MAX_ROWS * 5,
+        matched = _geneinfo_rules_strict(distinct, rules)
+    return matched.select(
+        "GENEINFO", F.col("_r.gene").alias("gene"), F.col("_r.rule").alias("rule"), F.col("_r.rule_name").alias("rule_name")
     )
+
+
+def attach_rules_with(alleles: DataFrame, lookup: DataFrame, on_unmatched: str = "drop") -> DataFrame:
+    """Join alleles to a ``rule_lookup`` frame; unmatched alleles are dropped or fail the job."""
+    lookup = bounded_broadcast(lookup, BROADCAST_MAX_ROWS * 5)
     if on_unmatched == "error":
         joined = alleles.join(lookup, "GENEINFO", "left")
         return joined.withColumn(
@@ -96,3 +97,15 @@ def attach_rules(alleles: DataFrame, rules: DataFrame, mode: str = COMPAT, on_un
             F.when(F.col("gene").isNull(), F.raise_error(F.concat(F.lit("no gene rule for GENEINFO "), F.coalesce("GENEINFO", F.lit("null"))))).otherwise(F.col("gene")),
         )
     return alleles.join(lookup, "GENEINFO", "inner")
+
+
+def attach_rules(alleles: DataFrame, rules: DataFrame, mode: str = COMPAT, on_unmatched: str = "drop") -> DataFrame:
+    """Give each allele its gene and rule from its GENEINFO.
+
+    compat: the first rule gene (by ordinal) that is a case-insensitive
+    substring of GENEINFO. strict: the first GENEINFO symbol with a rule.
+    Alleles without a match are dropped; ``on_unmatched='error'`` fails the
+    job instead. The match is computed once per distinct GENEINFO and
+    joined back, broadcast when small.
+    """
+    return attach_rules_with(alleles, rule_lookup(alleles, rules, mode), on_unmatched)
