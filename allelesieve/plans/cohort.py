@@ -12,6 +12,7 @@ from allelesieve.operators import alleles as A
 from allelesieve.operators import calls as C
 from allelesieve.operators import records as R
 from allelesieve.operators import samples as S
+from allelesieve.runtime import fresh_dir
 from allelesieve.sources.sinks import write_parquet
 from allelesieve.sources.tables import CohortTables
 
@@ -60,25 +61,31 @@ def multiallelic_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.multiallelic_summary(CohortTables(spark, tables_dir).records)
 
 
-def record_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that break the VCF layout, with their sorted problem codes."""
-    t = CohortTables(spark, tables_dir)
+def write_quarantine(t: CohortTables, out_dir: str) -> str:
+    """Write every line with a layout problem, whole and with its codes, to ``out_dir/quarantine``."""
     _, quarantined = R.validate_records(t.records, t.shards)
-    return quarantined.select("shard_id", "line_no", "problems")
+    return write_parquet(quarantined, f"{out_dir.rstrip('/')}/quarantine")
 
 
-def quarantine_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write quarantined lines to ``out_dir/quarantine`` and return the clean lines.
+def clean_lines(t: CohortTables, out_dir: str) -> DataFrame:
+    """The lines that passed validation: all lines but those in ``out_dir/quarantine``.
 
-    The problems are materialised once in the side table, so the clean
-    stream is read back from the same evaluation.
+    Reads back the (small) quarantine table instead of re-running the
+    checks, so the clean stream costs one scan of the records.
     """
-    t = CohortTables(spark, tables_dir)
-    checked = R.line_problems(t.records, t.shards)
-    write_parquet(checked, f"{out_dir.rstrip('/')}/checked")
-    stored = spark.read.parquet(f"{out_dir.rstrip('/')}/checked")
-    write_parquet(stored.where("size(problems) > 0"), f"{out_dir.rstrip('/')}/quarantine")
-    return stored.where("size(problems) = 0").drop("problems")
+    bad = t.spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").select("shard_id", "line_no").distinct()
+    return t.records.join(bad, ["shard_id", "line_no"], "left_anti")
+
+
+def record_line_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines that break the VCF layout, with their sorted problem codes.
+
+    The quarantined lines are written to a side table under ``out_dir`` (a
+    fresh folder by default); ``clean_lines`` passes the rest on.
+    """
+    out_dir = out_dir or fresh_dir(spark, "line-validation")
+    write_quarantine(CohortTables(spark, tables_dir), out_dir)
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").select("shard_id", "line_no", "problems")
 
 
 def shard_sample_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,10 +103,15 @@ def sample_list_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.sample_list_check(CohortTables(spark, tables_dir).shards)
 
 
-def concat_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All records of the shards sharing the cohort sample order."""
+def concat_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All records of the shards sharing the cohort sample order.
+
+    Shards left out are reported in ``out_dir/refused_shards`` (a fresh
+    folder by default) with whether they at least hold the same samples.
+    """
     t = CohortTables(spark, tables_dir)
-    accepted, _ = R.concat_shards(t.records, t.shards)
+    accepted, refused = R.concat_shards(t.records, t.shards)
+    write_parquet(refused, f"{(out_dir or fresh_dir(spark, 'concat')).rstrip('/')}/refused_shards")
     return accepted.select("shard_id", "line_no", "chrom", "pos", "ref", "alt", "info", "format", "calls")
 
 

@@ -15,7 +15,7 @@ from allelesieve.operators import intervals as IV
 from allelesieve.operators.progress import done_shards
 from allelesieve.operators.rules import gene_list
 from allelesieve.operators.samples import contig_lengths
-from allelesieve.runtime import bounded_broadcast
+from allelesieve.runtime import bounded_broadcast, fresh_dir
 from allelesieve.sources.sinks import write_ordered_lines
 from allelesieve.sources.tables import CohortTables
 
@@ -50,9 +50,11 @@ def merged_targets(t: CohortTables, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
     return IV.merge_intervals(targets(t, bp))
 
 
-def merge_intervals(spark: SparkSession, tables_dir: str, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
-    """Merged target regions as BED rows naming the genes they hold."""
-    return merged_targets(CohortTables(spark, tables_dir), bp)
+def merge_intervals(spark: SparkSession, tables_dir: str, bp: int = IV.DEFAULT_FLANK, out_dir: str | None = None) -> DataFrame:
+    """Merged target regions as BED rows naming the genes they hold; also written as ``targets.bed``."""
+    merged = merged_targets(CohortTables(spark, tables_dir), bp)
+    write_bed(merged, f"{(out_dir or fresh_dir(spark, 'targets')).rstrip('/')}/targets.bed")
+    return merged
 
 
 def write_bed(merged: DataFrame, path: str) -> str:
@@ -89,9 +91,13 @@ def manifest(t: CohortTables, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
     return paths.select("shard_id", F.inline(kinds))
 
 
-def target_shard_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cohort shards near a panel gene, with data and index paths."""
-    return manifest(CohortTables(spark, tables_dir))
+def target_shard_manifest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cohort shards near a panel gene, with data and index paths.
+
+    Runs the whole region job: the merged target BED and the manifest text
+    are written under ``out_dir`` (a fresh folder by default).
+    """
+    return target_shards(spark, tables_dir, out_dir or fresh_dir(spark, "target-shards"))
 
 
 def write_manifest(entries: DataFrame, path: str) -> str:
@@ -119,9 +125,11 @@ def interval_list_rows(t: CohortTables, bp: int = IV.DEFAULT_FLANK) -> DataFrame
     )
 
 
-def interval_list_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merged targets as 1-based closed interval-list rows."""
-    return interval_list_rows(CohortTables(spark, tables_dir))
+def interval_list_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merged targets as 1-based closed interval-list rows; also written as an interval list file."""
+    t = CohortTables(spark, tables_dir)
+    write_interval_list(t, f"{(out_dir or fresh_dir(spark, 'interval-list')).rstrip('/')}/targets.interval_list")
+    return interval_list_rows(t)
 
 
 def write_interval_list(t: CohortTables, path: str, bp: int = IV.DEFAULT_FLANK) -> str:

@@ -18,7 +18,7 @@ from allelesieve.operators.alleles import ALLELE_KEY
 from allelesieve.operators.calls import prevalence_of_alleles
 from allelesieve.operators.rules import attach_rules, load_rules
 from allelesieve.plans.pathogenic import pathogenic_alleles, sorted_tags_input, variant_rows
-from allelesieve.runtime import bounded_broadcast, number_rows
+from allelesieve.runtime import bounded_broadcast, fresh_dir, number_rows, reliable_checkpoint
 from allelesieve.sources.sinks import write_ordered_lines, write_tsv
 from allelesieve.sources.tables import CohortTables
 
@@ -81,9 +81,15 @@ def screen(t: CohortTables, mode: str = COMPAT) -> DataFrame:
     return CA.findings_by_sample(resolved_findings(t, mode))
 
 
-def cohort_screen_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per person, gene tags of reportable findings (pipeline behaviour)."""
-    return screen(CohortTables(spark, tables_dir), COMPAT)
+def cohort_screen_findings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per person, gene tags of reportable findings (pipeline behaviour).
+
+    The result is materialised once; the carrier report text is written from
+    it to ``out_dir/carrier_report.txt`` (a fresh folder by default).
+    """
+    by_sample = reliable_checkpoint(screen(CohortTables(spark, tables_dir), COMPAT))
+    write_carrier_report(by_sample, f"{(out_dir or fresh_dir(spark, 'screen')).rstrip('/')}/carrier_report.txt")
+    return by_sample
 
 
 def cohort_screen_findings_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,9 +186,14 @@ def panel_prevalence(t: CohortTables, mode: str = COMPAT) -> DataFrame:
     return prevalence_of_alleles(pathogenic_alleles(t, mode), t.shards)
 
 
-def pathogenic_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Carriers, cohort size, called samples and allele copies of each P/LP panel allele."""
-    return panel_prevalence(CohortTables(spark, tables_dir), COMPAT)
+def pathogenic_prevalence(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carriers, cohort size, called samples and allele copies of each P/LP panel allele.
+
+    Also written as a TSV report with a header to ``out_dir/prevalence.tsv``.
+    """
+    counts = reliable_checkpoint(panel_prevalence(CohortTables(spark, tables_dir), COMPAT))
+    write_prevalence(counts, f"{(out_dir or fresh_dir(spark, 'prevalence')).rstrip('/')}/prevalence.tsv")
+    return counts
 
 
 def tag_counts(t: CohortTables, mode: str = COMPAT) -> DataFrame:
