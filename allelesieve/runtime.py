@@ -26,6 +26,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Give a scan of genotype lines at least two partitions per core before per-cell work.
+
+    A line expands into one row per sample, so a small table read as a few
+    partitions would leave most cores idle through the expansion. A scan
+    that already has that many partitions (any large input) is returned
+    unchanged, so big inputs are never reshuffled; a smaller one is spread
+    round-robin, which moves the compact lines, not the expanded cells.
+    Only meant for plain scans, where counting partitions runs no job.
+    """
+    target = 2 * lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
