@@ -90,3 +90,20 @@ def annotation_arrays(sites: DataFrame) -> DataFrame:
         consequences.alias("consequences"),
         F.arrays_overlap(consequences, F.array(*[F.lit(s) for s in TRUNCATING_SO_IDS])).alias("truncating"),
     )
+
+
+def key_conflicts(sites: DataFrame, key: tuple[str, ...] = SITE_KEY) -> DataFrame:
+    """Site keys held by more than one annotation, and whether their significance differs.
+
+    ``annotations`` rows at the key, the ``kept_variation_id`` (lowest, the
+    one the join uses), its ``kept_significance``, the number of distinct
+    significance texts and ``disagree``. Counts only, so a key held by very
+    many rows costs a partial aggregate, not a list.
+    """
+    grouped = sites.groupBy(*key).agg(
+        F.count("*").alias("annotations"),
+        F.min("variation_id").alias("kept_variation_id"),
+        F.min_by("CLNSIG", "variation_id").alias("kept_significance"),
+        F.count_distinct(F.coalesce("CLNSIG", F.lit(""))).alias("significances"),
+    )
+    return grouped.where(F.col("annotations") > 1).withColumn("disagree", F.col("significances") > 1)

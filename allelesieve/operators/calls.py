@@ -153,3 +153,31 @@ def allele_frequency(records: DataFrame, shards: DataFrame) -> DataFrame:
         F.try_divide(F.col("allele_count").cast("double"), F.col("called_alleles")).alias("allele_freq"),
         F.try_divide(F.col("carrier_count").cast("double"), F.col("called_samples")).alias("carrier_rate"),
     )
+
+
+def sample_call_rates(records: DataFrame, shards: DataFrame) -> DataFrame:
+    """Per sample: cells, called cells, cells with a non-reference allele, call rate.
+
+    Cells are counted per (shard, column) first, a partial aggregation that
+    combines map-side, so the names are joined onto one row per shard and
+    column instead of one per cell; then summed per sample name.
+    """
+    gts = G.line_gt_texts("calls", "format")
+    cells = records.select("shard_id", F.posexplode(gts).alias("sample_idx", "_gt"))
+    alleles = G.gt_alleles(F.col("_gt"))
+    flags = cells.select(
+        "shard_id",
+        F.col("sample_idx").cast("int").alias("sample_idx"),
+        F.coalesce(F.exists(alleles, G.is_present_allele), F.lit(False)).cast("int").alias("_called"),
+        G.has_non_ref(F.col("_gt")).cast("int").alias("_non_ref"),
+    )
+    per_column = flags.groupBy("shard_id", "sample_idx").agg(
+        F.count("*").alias("cells"), F.sum("_called").alias("called"), F.sum("_non_ref").alias("non_ref")
+    )
+    named = attach_sample_names(per_column, shards)
+    per_sample = named.groupBy("sample").agg(
+        F.sum("cells").cast("long").alias("cells"),
+        F.sum("called").cast("long").alias("called"),
+        F.sum("non_ref").cast("long").alias("non_ref"),
+    )
+    return per_sample.withColumn("call_rate", F.try_divide(F.col("called").cast("double"), F.col("cells")))

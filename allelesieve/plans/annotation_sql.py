@@ -179,3 +179,16 @@ WHERE list_has_any(sig, {PLP})
   AND (NOT list_has_any(syms, (SELECT list(gene) FROM recessive)) OR truncating
        OR (list_contains(syms, 'HFE') AND pos = 26092913))
 """
+
+ANNOTATION_KEY_CONFLICTS_SQL = f"""
+WITH {RENAMED_CTE}, fields AS (
+  SELECT chrom, pos, ref, alt, variation_id, {info_text('info', 'CLNSIG')} AS CLNSIG FROM renamed
+)
+SELECT * FROM (
+  SELECT chrom, pos, ref, alt, CAST(count(*) AS BIGINT) AS annotations, min(variation_id) AS kept_variation_id,
+         arg_min(CLNSIG, variation_id) AS kept_significance,
+         CAST(count(DISTINCT COALESCE(CLNSIG, '')) AS BIGINT) AS significances,
+         count(DISTINCT COALESCE(CLNSIG, '')) > 1 AS disagree
+  FROM fields GROUP BY chrom, pos, ref, alt
+) WHERE annotations > 1
+"""

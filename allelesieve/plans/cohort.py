@@ -56,6 +56,12 @@ def allele_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.allele_frequency(spread_lines(t.records), t.shards)
 
 
+def sample_call_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sample over all lines: cells, called cells, non-reference cells and call rate (QC)."""
+    t = CohortTables(spark, tables_dir)
+    return C.sample_call_rates(spread_lines(t.records), t.shards)
+
+
 def multiallelic_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per shard by ALT count, with spanning-deletion lines, for split planning."""
     return R.multiallelic_summary(CohortTables(spark, tables_dir).records)

@@ -237,3 +237,20 @@ SELECT shard_id, line_no, alt_idx, chrom, pos, ref, alt,
   list_transform(string_split(calls, {TAB}), lambda c: {SPLIT_DEPTHS.format(ad="string_split(c, ':')[list_position(string_split(format, ':'), 'AD')]")}) AS ad
 FROM alleles
 """
+
+SAMPLE_CALL_RATE_SQL = f"""
+WITH {SAMPLE_INDEX_CTE}, cells AS (
+  SELECT r.shard_id, CAST(generate_subscripts(string_split(r.calls, {TAB}), 1) - 1 AS INTEGER) AS sample_idx,
+         string_split(unnest(string_split(r.calls, {TAB})), ':')[list_position(string_split(r.format, ':'), 'GT')] AS gt
+  FROM cohort_records r
+), flagged AS (
+  SELECT c.shard_id, s.sample,
+         COALESCE(len(list_filter(regexp_split_to_array(NULLIF(c.gt, ''), '[/|]'), lambda a: a <> '.' AND a <> '')) > 0, false) AS called,
+         COALESCE(len(list_filter(regexp_split_to_array(NULLIF(c.gt, ''), '[/|]'), lambda a: TRY_CAST(a AS INTEGER) > 0)) > 0, false) AS non_ref
+  FROM cells c JOIN sample_index s ON s.shard_id = c.shard_id AND s.sample_idx = c.sample_idx
+)
+SELECT sample, CAST(count(*) AS BIGINT) AS cells, CAST(count(*) FILTER (WHERE called) AS BIGINT) AS called,
+       CAST(count(*) FILTER (WHERE non_ref) AS BIGINT) AS non_ref,
+       count(*) FILTER (WHERE called) / count(*) AS call_rate
+FROM flagged GROUP BY sample
+"""
