@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from allelesieve.functions.vcf_fields import alt_list, dot_list, info_map, qual_value
 from allelesieve.operators.samples import sample_list_check, shard_sample_lists
-from allelesieve.runtime import bounded_broadcast
+from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
 
 RECORD_COLUMNS = ("shard_id", "line_no", "chrom", "pos", "id", "ref", "alt", "qual", "filter", "info", "format", "calls")
 
@@ -81,37 +81,61 @@ def _earlier_max_pos(records: DataFrame) -> DataFrame:
     )
 
 
+def content_key(columns: list[str]) -> F.Column:
+    """A 96-bit fingerprint of a line's content: xxhash64 and murmur3 of the same columns.
+
+    Repeated lines are found by grouping on this key instead of on the full
+    text, so only a few bytes per line are shuffled. Two different lines of
+    one shard share a key with probability about n^2 / 2^97.
+    """
+    return F.struct(F.xxhash64(*columns).alias("h64"), F.hash(*columns).alias("h32"))
+
+
 def line_problems(records: DataFrame, shards: DataFrame) -> DataFrame:
-    """Every line with its sorted list of layout problems (possibly empty).
+    """``shard_id, line_no, problems`` for every input row (possibly an empty list).
 
     Codes: ``cell_count`` (cells differ from the shard's sample count),
     ``no_shard`` (shard not listed), ``unsorted`` (pos below an earlier
     line's on the same contig), ``repeat`` (same content as an earlier
     line), ``bad_pos`` (pos below 1), ``gt_first`` (FORMAT does not start
-    with GT).
+    with GT). All checks run on a narrow projection (keys, position, cell
+    count and a content fingerprint), so the genotype text is never shuffled.
     """
     lists = bounded_broadcast(shard_sample_lists(shards).select("shard_id", "n_samples"))
-    content = [c for c in RECORD_COLUMNS if c not in ("line_no",)]
-    first_copy = F.min("line_no").over(Window.partitionBy(*content))
-    checked = _earlier_max_pos(records.join(lists, "shard_id", "left")).withColumn("_first_line", first_copy)
+    content = [c for c in RECORD_COLUMNS if c != "line_no"]
+    narrow = records.select(
+        "shard_id",
+        "line_no",
+        "chrom",
+        "pos",
+        cell_count("calls").alias("_cells"),
+        F.col("format").startswith("GT").alias("_gt_first"),
+        content_key(content).alias("_content"),
+    )
+    first_copy = F.min("line_no").over(Window.partitionBy("shard_id", "_content"))
+    checked = _earlier_max_pos(narrow.join(lists, "shard_id", "left")).withColumn("_first_line", first_copy)
     codes = F.array(
-        F.when(F.col("n_samples").isNotNull() & (cell_count("calls") != F.col("n_samples")), F.lit("cell_count")),
+        F.when(F.col("n_samples").isNotNull() & (F.col("_cells") != F.col("n_samples")), F.lit("cell_count")),
         F.when(F.col("n_samples").isNull(), F.lit("no_shard")),
         F.when(F.col("pos") < F.col("prev_max_pos"), F.lit("unsorted")),
         F.when(F.col("_first_line") < F.col("line_no"), F.lit("repeat")),
         F.when(F.col("pos") < 1, F.lit("bad_pos")),
-        F.when(~F.col("format").startswith("GT"), F.lit("gt_first")),
-    )
-    return checked.withColumn("problems", F.array_sort(F.filter(codes, lambda c: c.isNotNull()))).drop(
-        "n_samples", "prev_max_pos", "_first_line"
+        F.when(~F.col("_gt_first"), F.lit("gt_first")),
     )
+    return checked.select("shard_id", "line_no", F.array_sort(F.filter(codes, lambda c: c.isNotNull())).alias("problems"))
 
 
 def validate_records(records: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split lines into (clean, quarantined); quarantined lines carry ``problems``."""
-    checked = line_problems(records, shards)
-    clean = checked.where(F.size("problems") == 0).drop("problems")
-    quarantined = checked.where(F.size("problems") > 0)
+    """Split lines into (clean, quarantined); quarantined lines carry ``problems``.
+
+    Copies of one line share its key and its problems, so the problem list
+    is reduced to one row per key before it is joined back to the lines.
+    """
+    problems = line_problems(records, shards)
+    bad = problems.where(F.size("problems") > 0).dropDuplicates(["shard_id", "line_no"])
+    bad = bounded_broadcast(bad, BROADCAST_MAX_ROWS * 5)
+    clean = records.join(bad.select("shard_id", "line_no"), ["shard_id", "line_no"], "left_anti")
+    quarantined = records.join(bad, ["shard_id", "line_no"], "inner")
     return clean, quarantined
 
 
