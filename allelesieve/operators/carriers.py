@@ -7,7 +7,7 @@ joined after that filter. The one shuffle of the screen is by sample.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
@@ -70,15 +70,14 @@ def resolve_compound_hets(classified: DataFrame, mode: str = COMPAT) -> DataFram
     """Keep every hit, and a het only when its sample has two or more hets in the group.
 
     The group is GENEINFO in compat and the gene in strict. Repeated lines
-    count. Phase is ignored. Het counts are a partial aggregation, so a
-    sample or gene holding a large share of the hets is combined map-side
-    before the shuffle; the join back runs under AQE's skew handling.
+    count. Phase is ignored. One window over (sample, group) counts the
+    hets; a window partition holds one person's calls in one gene, which
+    the panel's sites bound, and the calls pass through once.
     """
     group = "GENEINFO" if check_mode(mode) == COMPAT else "gene"
-    hets = classified.where(F.col("status") == HET)
-    pairs = hets.groupBy("sample", group).agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).drop("_n")
-    kept_hets = hets.join(pairs, ["sample", group], "left_semi")
-    return classified.where(F.col("status") == HIT).unionByName(kept_hets)
+    hets = F.count_if(F.col("status") == HET).over(Window.partitionBy("sample", group))
+    counted = classified.withColumn("_hets", hets)
+    return counted.where((F.col("status") == HIT) | (F.col("_hets") >= 2)).drop("_hets")
 
 
 def findings_by_sample(findings: DataFrame) -> DataFrame:
