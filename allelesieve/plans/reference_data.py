@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from allelesieve.operators import rules as RU
+from allelesieve.runtime import fresh_dir
+from allelesieve.sources.sinks import write_ordered_lines
 from allelesieve.sources.tables import CohortTables
 
 
@@ -18,9 +21,15 @@ def gene_list_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RU.load_gene_lists(CohortTables(spark, tables_dir).gene_lists)
 
 
-def gene_panel_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct rule-table genes, sorted by byte order, as ``SYMBOL:`` entries."""
-    return RU.gene_panel_list(CohortTables(spark, tables_dir).gene_rules).orderBy("gene")
+def gene_panel_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct rule-table genes, sorted by byte order, as ``SYMBOL:`` entries.
+
+    Also written as the panel file, one entry per line, to ``out_dir/panel_genes.txt``.
+    """
+    panel = RU.gene_panel_list(CohortTables(spark, tables_dir).gene_rules)
+    out = (out_dir or fresh_dir(spark, "panel-genes")).rstrip("/")
+    write_ordered_lines(panel.select("gene", F.col("entry").alias("line")), f"{out}/panel_genes.txt", ["gene"])
+    return panel.orderBy("gene")
 
 
 def rule_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:

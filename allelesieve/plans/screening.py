@@ -220,11 +220,17 @@ def write_prevalence(prevalence: DataFrame, path: str) -> str:
     return write_tsv(prevalence, path, ordered)
 
 
-def geneinfo_tag_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct GENEINFO strings of the P/LP panel alleles, ranked by byte order."""
+def geneinfo_tag_list(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct GENEINFO strings of the P/LP panel alleles, ranked by byte order.
+
+    Also written as a text list, one string per line, to ``out_dir/geneinfo_tags.txt``.
+    """
     tags = sorted_tags_input(pathogenic_alleles(CohortTables(spark, tables_dir), COMPAT))
     numbered = number_rows(tags, ["geneinfo"], "ordinal")
-    return numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "geneinfo")
+    ranked = numbered.select(F.col("ordinal").cast("int").alias("ordinal"), "geneinfo")
+    out = (out_dir or fresh_dir(spark, "geneinfo-tags")).rstrip("/")
+    write_ordered_lines(ranked.select("ordinal", F.col("geneinfo").alias("line")), f"{out}/geneinfo_tags.txt", ["ordinal"])
+    return ranked
 
 
 def genomic_sort(spark: SparkSession, tables_dir: str) -> DataFrame:

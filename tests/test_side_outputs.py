@@ -57,3 +57,14 @@ def test_quarantine_and_clean_lines(spark, data_root, tmp_path):
     keys = {(r[0], r[1]) for r in bad.select("shard_id", "line_no").collect()}
     assert keys and not keys & {(r[0], r[1]) for r in clean.select("shard_id", "line_no").collect()}
     assert clean.count() + spark.read.parquet(os.path.join(out, "quarantine")).count() == t.records.count()
+
+
+def test_list_files(spark, sf_small, tmp_path):
+    from allelesieve.plans import reference_data
+
+    ranked = screening.geneinfo_tag_list(spark, sf_small, str(tmp_path / "tags"))
+    tags = text_of(os.path.join(str(tmp_path / "tags"), "geneinfo_tags.txt"))
+    assert tags == [r["geneinfo"] for r in ranked.orderBy("ordinal").collect()] and tags == sorted(tags)
+    panel = reference_data.gene_panel_list(spark, sf_small, str(tmp_path / "panel"))
+    lines = text_of(os.path.join(str(tmp_path / "panel"), "panel_genes.txt"))
+    assert lines == [r["entry"] for r in panel.collect()] and all(ln.endswith(":") for ln in lines)
