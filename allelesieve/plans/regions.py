@@ -15,7 +15,7 @@ from allelesieve.operators import intervals as IV
 from allelesieve.operators.progress import done_shards
 from allelesieve.operators.rules import gene_list
 from allelesieve.operators.samples import contig_lengths
-from allelesieve.runtime import bounded_broadcast, fresh_dir
+from allelesieve.runtime import bounded_broadcast, fresh_dir, reliable_checkpoint
 from allelesieve.sources.sinks import write_ordered_lines
 from allelesieve.sources.tables import CohortTables
 
@@ -70,9 +70,9 @@ def shard_interval_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IV.read_interval_rows(CohortTables(spark, tables_dir).shard_intervals)
 
 
-def overlapping_intervals(t: CohortTables, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
+def overlapping_intervals(t: CohortTables, bp: int = IV.DEFAULT_FLANK, merged: DataFrame | None = None) -> DataFrame:
     shard_ranges = IV.read_interval_rows(t.shard_intervals).select("shard_id", "chrom", "start0", "end")
-    return IV.overlapping(shard_ranges, merged_targets(t, bp))
+    return IV.overlapping(shard_ranges, merged_targets(t, bp) if merged is None else merged)
 
 
 def overlapping_shard_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +80,9 @@ def overlapping_shard_intervals(spark: SparkSession, tables_dir: str) -> DataFra
     return overlapping_intervals(CohortTables(spark, tables_dir))
 
 
-def manifest(t: CohortTables, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
+def manifest(t: CohortTables, bp: int = IV.DEFAULT_FLANK, merged: DataFrame | None = None) -> DataFrame:
     """``shard_id, kind, path``: data and index paths of every selected shard."""
-    selected = overlapping_intervals(t, bp).select("shard_id").distinct()
+    selected = overlapping_intervals(t, bp, merged).select("shard_id").distinct()
     paths = t.shards.select("shard_id", "path").join(selected, "shard_id", "left_semi")
     kinds = F.array(
         F.struct(F.lit("data").alias("kind"), F.col("path").alias("path")),
@@ -112,8 +112,11 @@ def target_shards(spark: SparkSession, tables_dir: str, out_dir: str, bp: int =
     Returns the manifest frame read from the plan (not collected).
     """
     t = CohortTables(spark, tables_dir)
-    write_bed(merged_targets(t, bp), f"{out_dir.rstrip('/')}/targets.bed")
-    entries = manifest(t, bp)
+    # The merged targets feed the BED, the size check and the overlap join;
+    # materialising them once keeps the gene-model pass from running three times.
+    merged = reliable_checkpoint(merged_targets(t, bp))
+    write_bed(merged, f"{out_dir.rstrip('/')}/targets.bed")
+    entries = reliable_checkpoint(manifest(t, bp, merged))
     write_manifest(entries, f"{out_dir.rstrip('/')}/manifest.txt")
     return entries
 
