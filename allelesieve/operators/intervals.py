@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from allelesieve.runtime import bounded_broadcast
+from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
 
 DEFAULT_FLANK = 1_000_000
 # Bin width for the binned overlap join used when targets are too many to
@@ -89,7 +89,9 @@ def _binned(df: DataFrame, bin_size: int) -> DataFrame:
     return df.withColumn("_bin", F.explode(F.sequence(first, F.greatest(first, last))))
 
 
-def overlapping(left: DataFrame, targets: DataFrame, bin_size: int = OVERLAP_BIN) -> DataFrame:
+def overlapping(
+    left: DataFrame, targets: DataFrame, bin_size: int = OVERLAP_BIN, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Whole ``left`` intervals sharing at least one base with some target.
 
     Targets (a gene panel's regions) are normally few and are broadcast:
@@ -99,7 +101,7 @@ def overlapping(left: DataFrame, targets: DataFrame, bin_size: int = OVERLAP_BIN
     """
     t = targets.select(F.col("chrom").alias("_tchrom"), F.col("start0").alias("_tstart"), F.col("end").alias("_tend"))
     cond = (F.col("chrom") == F.col("_tchrom")) & (F.col("_tstart") < F.col("end")) & (F.col("start0") < F.col("_tend"))
-    small = bounded_broadcast(t)
+    small = bounded_broadcast(t, max_broadcast_rows)
     if small is not t:
         return left.join(small, cond, "left_semi")
     # Identical left rows give identical answers, so the row itself is the key.

@@ -90,6 +90,11 @@ def screen(t: CohortTables, mode: str = COMPAT) -> DataFrame:
     return CA.findings_by_sample(resolved_findings(t, mode))
 
 
+def screen_tables(spark: SparkSession, tables_dir: str, mode: str = COMPAT) -> DataFrame:
+    """``sample, tags`` of the screen over the tables in ``tables_dir``, without writing a report."""
+    return screen(CohortTables(spark, tables_dir), mode)
+
+
 def cohort_screen_findings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per person, gene tags of reportable findings (pipeline behaviour).
 
