@@ -17,6 +17,7 @@ from allelesieve.operators.alleles import ALLELE_KEY, explode_alleles, typed_inf
 from allelesieve.operators.annotate import SITE_KEY, annotate, annotation_sites, key_annotations
 from allelesieve.operators.filters import filter_panel, filter_significance
 from allelesieve.operators.rules import gene_list
+from allelesieve.runtime import reliable_checkpoint
 from allelesieve.sources.tables import CohortTables
 
 VARIANT_COLUMNS = (
@@ -40,18 +41,33 @@ def reportable_annotations(tables: CohortTables, mode: str = COMPAT, panel: Data
     return filter_panel(filter_significance(keyed_annotations(tables), mode), panel, mode)
 
 
+def stored_reportable_annotations(tables: CohortTables, mode: str = COMPAT) -> DataFrame:
+    """``reportable_annotations`` computed once and kept in the shared checkpoint folder.
+
+    For jobs that use the small annotation side more than once (the allele
+    join, its size check, the rule lookup): the annotation pass then runs
+    once instead of once per use.
+    """
+    return reliable_checkpoint(reportable_annotations(tables, mode))
+
+
 def pathogenic_alleles(
-    tables: CohortTables, mode: str = COMPAT, records: DataFrame | None = None, panel: DataFrame | None = None
+    tables: CohortTables,
+    mode: str = COMPAT,
+    records: DataFrame | None = None,
+    panel: DataFrame | None = None,
+    reportable: DataFrame | None = None,
 ) -> DataFrame:
     """Cohort alleles matching a reportable annotation, with the line's fields.
 
     Carries ``info``, ``format``, ``calls`` and the ALT text ``alts`` for
     later genotype work, plus the annotation's CLNSIG, CLNSIGCONF,
-    GENEINFO, MC and variation_id.
+    GENEINFO, MC and variation_id. ``reportable`` passes an annotation side
+    already computed (see ``stored_reportable_annotations``).
     """
     records = tables.records if records is None else records
-    alleles = explode_alleles(records)
-    return annotate(alleles, reportable_annotations(tables, mode, panel), how="inner", key=SITE_KEY)
+    reportable = reportable_annotations(tables, mode, panel) if reportable is None else reportable
+    return annotate(explode_alleles(records), reportable, how="inner", key=SITE_KEY)
 
 
 def variant_rows(alleles: DataFrame) -> DataFrame:

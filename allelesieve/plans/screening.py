@@ -17,7 +17,13 @@ from allelesieve.operators import carriers as CA
 from allelesieve.operators.alleles import ALLELE_KEY
 from allelesieve.operators.calls import prevalence_of_alleles
 from allelesieve.operators.rules import attach_rules_with, load_rules, rule_lookup
-from allelesieve.plans.pathogenic import pathogenic_alleles, reportable_annotations, sorted_tags_input, variant_rows
+from allelesieve.plans.pathogenic import (
+    pathogenic_alleles,
+    reportable_annotations,
+    sorted_tags_input,
+    stored_reportable_annotations,
+    variant_rows,
+)
 from allelesieve.runtime import bounded_broadcast, fresh_dir, number_rows, reliable_checkpoint
 from allelesieve.sources.sinks import write_ordered_lines, write_tsv
 from allelesieve.sources.tables import CohortTables
@@ -27,18 +33,22 @@ from allelesieve.sources.tables import CohortTables
 APPROX_RSD = 0.01
 
 
-def rules_by_geneinfo(t: CohortTables, select_mode: str = COMPAT, match_mode: str = COMPAT) -> DataFrame:
+def rules_by_geneinfo(t: CohortTables, select_mode: str = COMPAT, match_mode: str = COMPAT,
+                      reportable: DataFrame | None = None) -> DataFrame:
     """Gene and rule per GENEINFO string of the reportable annotations.
 
     Built from the small annotation side, which holds every GENEINFO a kept
     allele can have, so attaching rules needs no extra pass over the cohort.
     """
-    return rule_lookup(reportable_annotations(t, select_mode), load_rules(t.gene_rules), match_mode)
+    reportable = reportable_annotations(t, select_mode) if reportable is None else reportable
+    return rule_lookup(reportable, load_rules(t.gene_rules), match_mode)
 
 
 def ruled_alleles(t: CohortTables, mode: str = COMPAT) -> DataFrame:
     """P/LP panel alleles with the gene and rule that apply to them."""
-    return attach_rules_with(pathogenic_alleles(t, mode), rules_by_geneinfo(t, mode, mode))
+    reportable = stored_reportable_annotations(t, mode)
+    alleles = pathogenic_alleles(t, mode, reportable=reportable)
+    return attach_rules_with(alleles, rules_by_geneinfo(t, mode, mode, reportable))
 
 
 def classified_calls(t: CohortTables, mode: str = COMPAT) -> DataFrame:
@@ -59,7 +69,8 @@ def attach_gene_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_gene_rules_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """P/LP panel alleles with their rule gene by exact symbol (compat P/LP panel set)."""
     t = CohortTables(spark, tables_dir)
-    ruled = attach_rules_with(pathogenic_alleles(t, COMPAT), rules_by_geneinfo(t, COMPAT, STRICT))
+    reportable = stored_reportable_annotations(t, COMPAT)
+    ruled = attach_rules_with(pathogenic_alleles(t, COMPAT, reportable=reportable), rules_by_geneinfo(t, COMPAT, STRICT, reportable))
     return ruled.select(*ALLELE_KEY, "GENEINFO", "gene", "rule")
 
 

@@ -63,16 +63,17 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "allelesieve", purpose, uuid.uuid4().hex)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by pointing it at the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
+def reliable_checkpoint(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Cuts the lineage like ``DataFrame.checkpoint``, which however computes an
+    unpersisted plan twice (once for its eager count, once to save it); one
+    write computes it once. The table survives lost executors, and reading
+    it back gives the planner exact sizes for later broadcast decisions.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def number_rows(df: DataFrame, order_by: list, name: str = "row_number") -> DataFrame:
