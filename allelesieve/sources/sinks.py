@@ -47,7 +47,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def _schema_file_writer(schema_json: str, base: str, column: str):
+def _schema_file_writer(targets_json: str, column: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import json
 
@@ -55,27 +55,32 @@ def _schema_file_writer(schema_json: str, base: str, column: str):
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow_schema = to_arrow_schema(StructType.fromJson(json.loads(schema_json)))
+        targets = [(base, to_arrow_schema(StructType.fromJson(schema))) for base, schema in json.loads(targets_json)]
         for batch in batches:
             written = []
             for value in batch[column]:
-                folder = f"{base}/{column}={value}"
-                fs, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-                fs.create_dir(root, recursive=True)
-                target = f"{root}/part-00000-empty.{PARQUET_COMPRESSION}.parquet"
-                pq.write_table(arrow_schema.empty_table(), target, filesystem=fs, compression=PARQUET_COMPRESSION)
-                written.append(target)
-            yield pd.DataFrame({column: batch[column], "path": written})
+                for base, arrow_schema in targets:
+                    folder = f"{base}/{column}={value}"
+                    fs, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+                    fs.create_dir(root, recursive=True)
+                    target = f"{root}/part-00000-empty.{PARQUET_COMPRESSION}.parquet"
+                    pq.write_table(arrow_schema.empty_table(), target, filesystem=fs, compression=PARQUET_COMPRESSION)
+                    written.append(target)
+            yield pd.DataFrame({"path": written})
 
     return write
 
 
-def write_empty_partitions(keys: DataFrame, base: str, column: str, schema: StructType) -> DataFrame:
-    """Give each partition value in ``keys`` a zero-row Parquet file holding ``schema``.
+def write_empty_partitions(keys: DataFrame, column: str, targets: list[tuple[str, StructType]]) -> DataFrame:
+    """Give each partition value in ``keys`` a zero-row Parquet file under every target.
 
+    ``targets`` pairs a partitioned dataset's base folder with its schema.
     Spark's partitioned writer creates no folder for a value without rows,
     which would leave an empty shard without its schema. The files are
-    written by executors in parallel; returns ``column, path`` (lazy).
+    written by executors in parallel, all targets in one pass; returns the
+    written ``path`` (lazy).
     """
-    writer = _schema_file_writer(schema.json(), base.rstrip("/"), column)
-    return keys.select(column).mapInPandas(writer, f"{column} string, path string")
+    import json
+
+    payload = json.dumps([(base.rstrip("/"), schema.jsonValue()) for base, schema in targets])
+    return keys.select(column).mapInPandas(_schema_file_writer(payload, column), "path string")
