@@ -1,7 +1,7 @@
 """Column expressions over clinical annotation text and gene names.
 
-Two readings exist for several tests. ``compat`` reproduces the screening
-pipeline as coded (substring tests on raw text); ``strict`` follows the
+Two readings exist for several tests. ``compat`` applies the literal
+tests (substring tests on raw text); ``strict`` follows the
 wording of the gene rule table (exact symbols, split significance, SO ids).
 """
 

@@ -107,7 +107,7 @@ def screen_tables(spark: SparkSession, tables_dir: str, mode: str = COMPAT) -> D
 
 
 def cohort_screen_findings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per person, gene tags of reportable findings (pipeline behaviour).
+    """Per person, gene tags of reportable findings (literal reading of the rules).
 
     The result is materialised once; the carrier report text is written from
     it to ``out_dir/carrier_report.txt`` (a fresh folder by default).
