@@ -112,8 +112,11 @@ def line_problems(records: DataFrame, shards: DataFrame) -> DataFrame:
         F.col("format").startswith("GT").alias("_gt_first"),
         content_key(content).alias("_content"),
     )
-    first_copy = F.min("line_no").over(Window.partitionBy("shard_id", "_content"))
-    checked = _earlier_max_pos(narrow.join(lists, "shard_id", "left")).withColumn("_first_line", first_copy)
+    # First line of each content: a partial aggregation, so a line repeated
+    # very often costs one partial row per partition; the join back carries
+    # one row per content on its build side.
+    firsts = narrow.groupBy("shard_id", "_content").agg(F.min("line_no").alias("_first_line"))
+    checked = _earlier_max_pos(narrow.join(lists, "shard_id", "left")).join(firsts, ["shard_id", "_content"])
     codes = F.array(
         F.when(F.col("n_samples").isNotNull() & (F.col("_cells") != F.col("n_samples")), F.lit("cell_count")),
         F.when(F.col("n_samples").isNull(), F.lit("no_shard")),
