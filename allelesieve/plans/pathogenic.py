@@ -17,6 +17,7 @@ from allelesieve.operators.alleles import ALLELE_KEY, explode_alleles, typed_inf
 from allelesieve.operators.annotate import SITE_KEY, annotate, annotation_sites, key_annotations
 from allelesieve.operators.filters import filter_panel, filter_significance
 from allelesieve.operators.rules import gene_list
+from allelesieve.operators.pruning import bounded_site_ranges, range_predicate
 from allelesieve.runtime import reliable_checkpoint
 from allelesieve.sources.tables import CohortTables
 
@@ -57,16 +58,22 @@ def pathogenic_alleles(
     records: DataFrame | None = None,
     panel: DataFrame | None = None,
     reportable: DataFrame | None = None,
+    prune: bool = True,
 ) -> DataFrame:
     """Cohort alleles matching a reportable annotation, with the line's fields.
 
     Carries ``info``, ``format``, ``calls`` and the ALT text ``alts`` for
     later genotype work, plus the annotation's CLNSIG, CLNSIGCONF,
     GENEINFO, MC and variation_id. ``reportable`` passes an annotation side
-    already computed (see ``stored_reportable_annotations``).
+    already computed (see ``stored_reportable_annotations``). ``prune``
+    states the reportable sites as position ranges on the record scan, so
+    Parquet can skip row groups away from them (on a stream the predicate is
+    applied as a filter).
     """
     records = tables.records if records is None else records
     reportable = reportable_annotations(tables, mode, panel) if reportable is None else reportable
+    if prune:
+        records = records.where(range_predicate(bounded_site_ranges(reportable)))
     return annotate(explode_alleles(records), reportable, how="inner", key=SITE_KEY)
 
 

@@ -52,3 +52,10 @@ def test_prevalence_broadcasts_the_annotation_side(spark, sf_small):
     text = plan_text(screening.panel_prevalence(CohortTables(spark, sf_small)))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
     assert len(cohort_read_schemas(text)) == 1
+
+
+def test_reportable_sites_reach_the_cohort_scan(spark, sf_small):
+    text = plan_text(screening.panel_prevalence(CohortTables(spark, sf_small)))
+    blocks = [b for b in re.split(r"\n\(\d+\) ", text) if b.startswith("Scan parquet") and "cohort_records" in b]
+    pushed = re.search(r"PushedFilters: (.*)", blocks[0]).group(1)
+    assert "GreaterThanOrEqual(pos" in pushed and "LessThanOrEqual(pos" in pushed
