@@ -71,7 +71,10 @@ def pathogenic_alleles(
     applied as a filter).
     """
     records = tables.records if records is None else records
-    reportable = reportable_annotations(tables, mode, panel) if reportable is None else reportable
+    if reportable is None:
+        # Used twice when pruning (the ranges and the join), so computed once.
+        reportable = reportable_annotations(tables, mode, panel)
+        reportable = reliable_checkpoint(reportable, "reportable") if prune else reportable
     if prune:
         records = records.where(range_predicate(bounded_site_ranges(reportable)))
     return annotate(explode_alleles(records), reportable, how="inner", key=SITE_KEY)
