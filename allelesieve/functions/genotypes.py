@@ -68,20 +68,24 @@ def print_gt(gt: Column) -> Column:
     """Printed genotype: alleles joined by ``|`` if phased else ``/``.
 
     All-missing prints ``./.`` whatever its ploidy; no GT prints ``''``.
+    Stated on the text itself (no split, no lambda), so it stays inside
+    generated code: a GT of only ``.``, ``/`` and ``|`` is all-missing, and a
+    phased GT prints every separator as ``|``.
     """
-    alleles = gt_alleles(gt)
-    all_missing = F.forall(alleles, lambda a: ~is_present_allele(a))
     return (
-        F.when(alleles.isNull(), F.lit(""))
-        .when(all_missing, F.lit("./."))
-        .when(is_phased(gt), F.array_join(alleles, "|"))
-        .otherwise(F.array_join(alleles, "/"))
+        F.when(gt.isNull() | (gt == ""), F.lit(""))
+        .when(gt.rlike(r"^[./|]*$"), F.lit("./."))
+        .when(F.instr(gt, "|") > 0, F.translate(gt, "/", "|"))
+        .otherwise(gt)
     )
 
 
+NON_REF_TOKEN = r"(^|[/|])0*[1-9][0-9]*([/|]|$)"
+
+
 def has_non_ref(gt: Column) -> Column:
-    """True when some allele index of the GT is above 0."""
-    return F.coalesce(F.exists(gt_alleles(gt), lambda a: a.try_cast("int") > 0), F.lit(False))
+    """True when some allele index of the GT is above 0 (a token that is a positive integer)."""
+    return F.coalesce(gt.rlike(NON_REF_TOKEN), F.lit(False))
 
 
 def count_allele(alleles: Column, allele: Column) -> Column:
