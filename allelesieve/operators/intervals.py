@@ -112,3 +112,57 @@ def overlapping(
     )
     hits = lb.join(tb, cond & (F.col("_bin") == F.col("_tbin"))).select(*key).distinct()
     return left.join(hits, key, "left_semi")
+
+
+def overlap_pairs(left: DataFrame, regions: DataFrame, bin_size: int = OVERLAP_BIN,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Every (left row, region) pair sharing at least one base, with the region's
+    columns prefixed ``r_``. Regions are broadcast after a size check; beyond
+    it both sides are binned and joined on (contig, bin), and pairs found in
+    several bins are kept once."""
+    r = regions.select(*[F.col(c).alias(f"r_{c}") for c in regions.columns])
+    cond = (F.col("chrom") == F.col("r_chrom")) & (F.col("r_start0") < F.col("end")) & (F.col("start0") < F.col("r_end"))
+    small = bounded_broadcast(r, max_broadcast_rows)
+    if small is not r:
+        return left.join(small, cond)
+    lb = _binned(left.withColumn("_row", F.monotonically_increasing_id()), bin_size)
+    rb = _binned(regions, bin_size).select(*[F.col(c).alias(f"r_{c}") for c in regions.columns], F.col("_bin").alias("_rbin"))
+    pairs = lb.join(rb, cond & (F.col("_bin") == F.col("_rbin"))).drop("_bin", "_rbin")
+    return pairs.dropDuplicates(["_row", "r_chrom", "r_start0", "r_end"]).drop("_row")
+
+
+def region_coverage(regions: DataFrame, ranges: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Per region (``chrom, start0, end, names``): shards whose ranges overlap it,
+    bases covered by those ranges inside it, and bases no range covers.
+
+    Overlapping ranges are clipped to the region and merged per region with a
+    running maximum, so a base covered by several shards counts once. A
+    window partition holds the ranges meeting one region.
+    """
+    pairs = overlap_pairs(
+        ranges.select("shard_id", "chrom", "start0", "end"), regions.select("chrom", "start0", "end"),
+        max_broadcast_rows=max_broadcast_rows,
+    )
+    clipped = pairs.select(
+        "shard_id", "r_chrom", "r_start0", "r_end",
+        F.greatest("start0", "r_start0").alias("_s"), F.least("end", "r_end").alias("_e"),
+    )
+    region = ["r_chrom", "r_start0", "r_end"]
+    order = Window.partitionBy(*region).orderBy("_s", "_e")
+    reach = F.max("_e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = clipped.withColumn("_new", F.when(reach.isNull() | (F.col("_s") > reach), 1).otherwise(0))
+    grouped = marked.withColumn("_grp", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = grouped.groupBy(*region, "_grp").agg(F.min("_s").alias("_s"), F.max("_e").alias("_e"))
+    covered = pieces.groupBy(*region).agg(F.sum(F.col("_e") - F.col("_s")).alias("covered_bases"))
+    shards = clipped.groupBy(*region).agg(F.count_distinct("shard_id").alias("shards"))
+    per_region = covered.join(shards, region).select(
+        F.col("r_chrom").alias("chrom"), F.col("r_start0").alias("start0"), F.col("r_end").alias("end"),
+        "shards", "covered_bases",
+    )
+    out = regions.join(per_region, ["chrom", "start0", "end"], "left")
+    return out.select(
+        "chrom", "start0", "end", "names",
+        F.coalesce("shards", F.lit(0)).cast("long").alias("shards"),
+        F.coalesce("covered_bases", F.lit(0)).cast("long").alias("covered_bases"),
+        (F.col("end") - F.col("start0") - F.coalesce("covered_bases", F.lit(0))).cast("long").alias("uncovered_bases"),
+    )

@@ -122,7 +122,8 @@ def concat_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 
 def refused_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shards left out of the combined stream because their sample list differs."""
+    """Shards left out of the combined stream because their sample list differs,
+    with ``same_set`` telling whether they hold the cohort's samples in another order."""
     t = CohortTables(spark, tables_dir)
     _, refused = R.concat_shards(t.records, t.shards)
     return refused

@@ -254,3 +254,8 @@ SELECT sample, CAST(count(*) AS BIGINT) AS cells, CAST(count(*) FILTER (WHERE ca
        count(*) FILTER (WHERE called) / count(*) AS call_rate
 FROM flagged GROUP BY sample
 """
+
+REFUSED_SHARDS_SQL = f"""
+WITH {SAMPLE_LISTS_CTE}
+SELECT shard_id, same_set FROM checked WHERE NOT matches
+"""

@@ -159,6 +159,13 @@ def write_interval_list(t: CohortTables, path: str, bp: int = IV.DEFAULT_FLANK)
     return write_ordered_lines(hd.unionByName(sq).unionByName(body), path, ["_part", "_rank", "chrom", "start"])
 
 
+def panel_region_coverage(spark: SparkSession, tables_dir: str, bp: int = IV.DEFAULT_FLANK) -> DataFrame:
+    """Per merged target region: shards reaching it, and bases their intervals cover and miss."""
+    t = CohortTables(spark, tables_dir)
+    ranges = IV.read_interval_rows(t.shard_intervals)
+    return IV.region_coverage(merged_targets(t, bp), ranges)
+
+
 def shard_selection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards listed, selected, excluded, already exported and still to do."""
     t = CohortTables(spark, tables_dir)

@@ -102,3 +102,25 @@ SELECT CAST(count(*) AS BIGINT) AS shards, CAST(count(*) FILTER (WHERE sel) AS B
        CAST(count(*) FILTER (WHERE sel) - count(*) FILTER (WHERE sel AND is_done) AS BIGINT) AS todo
 FROM marked_shards
 """
+
+PANEL_REGION_COVERAGE_SQL = f"""
+WITH {GENES_CTE}, pairs AS (
+  SELECT m.chrom, m.start0 AS rs, m."end" AS re, s.shard_id,
+         greatest(s.start0, m.start0) AS cs, least(s."end", m."end") AS ce
+  FROM merged m JOIN shard_ranges s ON s.chrom = m.chrom AND m.start0 < s."end" AND s.start0 < m."end"
+), covered_bases AS (
+  SELECT chrom, rs, re, count(*) AS n FROM (
+    SELECT DISTINCT p.chrom, p.rs, p.re, b.base
+    FROM pairs p, range(p.cs, p.ce) AS b(base)
+  ) GROUP BY chrom, rs, re
+), shard_counts AS (
+  SELECT chrom, rs, re, count(DISTINCT shard_id) AS shards FROM pairs GROUP BY chrom, rs, re
+)
+SELECT m.chrom, m.start0, m."end", m.names,
+       CAST(COALESCE(s.shards, 0) AS BIGINT) AS shards,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS covered_bases,
+       CAST(m."end" - m.start0 - COALESCE(c.n, 0) AS BIGINT) AS uncovered_bases
+FROM merged m
+LEFT JOIN shard_counts s ON s.chrom = m.chrom AND s.rs = m.start0 AND s.re = m."end"
+LEFT JOIN covered_bases c ON c.chrom = m.chrom AND c.rs = m.start0 AND c.re = m."end"
+"""

@@ -49,6 +49,22 @@ def test_overlap_equals_brute_force(spark, left, targets):
         assert sorted((r["shard_id"], r["chrom"], r["start0"], r["end"]) for r in got.collect()) == want
 
 
+@SETTINGS
+@given(st.lists(interval, min_size=1, max_size=20), st.lists(interval, min_size=1, max_size=6))
+def test_region_coverage_equals_brute_force(spark, ranges, regions):
+    merged = IV.merge_intervals(frame(spark, regions))
+    region_rows = [(r["chrom"], r["start0"], r["end"]) for r in merged.collect()]
+    rf = frame(spark, ranges).withColumnRenamed("name", "shard_id")
+    want = {}
+    for c, s, e in region_rows:
+        hits = [(name, rs, rs + n) for rc, rs, n, name in ranges if rc == c and rs < e and s < rs + n]
+        covered = {b for _, rs, re_ in hits for b in range(max(rs, s), min(re_, e))}
+        want[(c, s, e)] = (len({h[0] for h in hits}), len(covered), e - s - len(covered))
+    for max_rows in (IV.BROADCAST_MAX_ROWS, 0):
+        got = IV.region_coverage(merged, rf, max_broadcast_rows=max_rows).collect()
+        assert {(r["chrom"], r["start0"], r["end"]): (r["shards"], r["covered_bases"], r["uncovered_bases"]) for r in got} == want
+
+
 def test_screen_does_not_depend_on_partitioning(spark, data_root):
     tables = os.path.join(data_root, "odd")
     results = []
