@@ -116,6 +116,32 @@ def recode_gt(gt: Column, alt_idx: Column) -> Column:
     )
 
 
+def _token(pattern: Column | str) -> Column:
+    """Regex for a whole GT token equal to ``pattern``, inside a tab-joined run of GTs."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    return F.concat(F.lit("(?<=^|[/|\t])"), pattern, F.lit("(?=[/|\t]|$)"))
+
+
+def recode_line_gts(calls: Column | str, fmt: Column | str, alt_idx: Column) -> Column:
+    """Every cell's GT recoded to one ALT (as ``recode_gt``), for a whole line at once.
+
+    When GT is the first FORMAT key, the line's GTs are pulled out in one
+    regex pass, joined by tabs, and recoded with two replacements on that
+    one string (other numeric tokens to 0, then ``alt_idx`` to 1), so no
+    per-cell lambda runs. Other lines fall back to recoding cell by cell.
+    """
+    calls, fmt = _col(calls), _col(fmt)
+    slot = key_slot(fmt, "GT")
+    k = alt_idx.cast("string")
+    joined = F.array_join(F.regexp_extract_all(calls, F.lit("(?:^|\t)([^:\t]*)"), F.lit(1)), "\t")
+    others = F.concat(F.lit("(?!0(?=[/|\t]|$))(?!"), k, F.lit("(?=[/|\t]|$))[0-9]+"))
+    step1 = F.regexp_replace(joined, _token(others), F.lit("0"))
+    step2 = F.regexp_replace(step1, _token(k), F.lit("1"))
+    whole_line = F.split(step2, "\t")
+    per_cell = F.transform(cell_list(calls), lambda c: recode_gt(cell_field(c, slot), alt_idx))
+    return F.when(slot == 0, whole_line).otherwise(per_cell)
+
+
 def depth_list(ad_text: Column, ad_listed: Column) -> Column:
     """AD of one cell as longs for the unsplit table.
 

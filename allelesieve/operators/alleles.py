@@ -57,6 +57,6 @@ def split_multiallelic(records: DataFrame) -> DataFrame:
         records.select("shard_id", "line_no", "chrom", "pos", "ref", "alt", "format", "calls")
     ).withColumn("_gt_slot", G.key_slot("format", "GT")).withColumn("_ad_slot", G.key_slot("format", "AD"))
     cells = G.cell_list("calls")
-    gts = F.transform(cells, lambda c: G.recode_gt(G.cell_field(c, F.col("_gt_slot")), F.col("alt_idx")))
+    gts = G.recode_line_gts("calls", "format", F.col("alt_idx"))
     ads = F.transform(cells, lambda c: G.split_depths(G.cell_field(c, F.col("_ad_slot")), F.col("alt_idx")))
     return alleles.select(*ALLELE_KEY, "chrom", "pos", "ref", "alt", gts.alias("gts"), ads.alias("ad"))

@@ -65,3 +65,17 @@ def test_gt_expressions_match_the_rules(spark, gts, k):
         assert row["p"] == printed(row["gt"]), row["gt"]
         assert row["n"] == non_ref(row["gt"]), row["gt"]
         assert row["r"] == recoded(row["gt"], k), row["gt"]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(gt_text(), min_size=1, max_size=6), min_size=1, max_size=12), st.integers(1, 3),
+       st.sampled_from(["GT", "GT:AD", "AD:GT"]))
+def test_whole_line_recode_matches_cells(spark, lines, k, fmt):
+    def cell(g):
+        return {"GT": g, "GT:AD": f"{g}:3,4", "AD:GT": f"3,4:{g}"}[fmt]
+
+    rows = [("\t".join(cell(g) for g in gts), fmt) for gts in lines]
+    df = spark.createDataFrame(rows, "calls string, format string")
+    got = df.select(G.recode_line_gts(F.col("calls"), F.col("format"), F.lit(k)).alias("r")).collect()
+    for gts, row in zip(lines, got):
+        assert row["r"] == [recoded(g, k) for g in gts]
