@@ -60,10 +60,6 @@ def is_present_allele(token: Column) -> Column:
     return (token != ".") & (token != "")
 
 
-def is_phased(gt: Column) -> Column:
-    return F.coalesce(F.instr(gt, "|") > 0, F.lit(False))
-
-
 def print_gt(gt: Column) -> Column:
     """Printed genotype: alleles joined by ``|`` if phased else ``/``.
 
