@@ -13,6 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GT_SEPARATORS = "[/|]"
+# First field of every cell of a tab-joined line. The cell start is a
+# lookbehind, not a consumed tab, so an empty first cell cannot make the
+# matcher step over the next cell's tab.
+CELL_FIRST_FIELD = "(?:^|(?<=\t))([^:\t]*)"
 
 
 def _col(c: Column | str) -> Column:
@@ -46,7 +50,7 @@ def line_gt_texts(calls: Column | str, fmt: Column | str) -> Column:
     """
     calls, fmt = _col(calls), _col(fmt)
     slot = key_slot(fmt, "GT")
-    first = F.regexp_extract_all(calls, F.lit("(?:^|\t)([^:\t]*)"), F.lit(1))
+    first = F.regexp_extract_all(calls, F.lit(CELL_FIRST_FIELD), F.lit(1))
     general = F.transform(cell_list(calls), lambda c: cell_field(c, slot))
     return F.when(slot == 0, first).when(slot > 0, general)
 
@@ -129,7 +133,7 @@ def recode_line_gts(calls: Column | str, fmt: Column | str, alt_idx: Column) ->
     calls, fmt = _col(calls), _col(fmt)
     slot = key_slot(fmt, "GT")
     k = alt_idx.cast("string")
-    joined = F.array_join(F.regexp_extract_all(calls, F.lit("(?:^|\t)([^:\t]*)"), F.lit(1)), "\t")
+    joined = F.array_join(F.regexp_extract_all(calls, F.lit(CELL_FIRST_FIELD), F.lit(1)), "\t")
     others = F.concat(F.lit("(?!0(?=[/|\t]|$))(?!"), k, F.lit("(?=[/|\t]|$))[0-9]+"))
     step1 = F.regexp_replace(joined, _token(others), F.lit("0"))
     step2 = F.regexp_replace(step1, _token(k), F.lit("1"))

@@ -79,3 +79,14 @@ def test_whole_line_recode_matches_cells(spark, lines, k, fmt):
     got = df.select(G.recode_line_gts(F.col("calls"), F.col("format"), F.lit(k)).alias("r")).collect()
     for gts, row in zip(lines, got):
         assert row["r"] == [recoded(g, k) for g in gts]
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(["", "0", "./.", "0/1:3,4", "1|1", ":5"]), min_size=1, max_size=6),
+                min_size=1, max_size=12))
+def test_line_gt_texts_keep_every_cell(spark, lines):
+    """Empty cells anywhere (also first) keep their place in the per-line GT list."""
+    df = spark.createDataFrame([("\t".join(cells), "GT:AD") for cells in lines], "calls string, format string")
+    got = df.select(G.line_gt_texts(F.col("calls"), F.col("format")).alias("g")).collect()
+    for cells, row in zip(lines, got):
+        assert row["g"] == [c.split(":")[0] for c in cells]
