@@ -40,3 +40,19 @@ def test_split_lines_and_header(spark, tmp_path):
     assert first[9:] == ["0/0:9,0:40", "0/1:0,6:35", "1|1:0,9:30"]
     second = lines[n_header + 1].split("\t")
     assert second[7] == "CLNSIG=Likely_pathogenic;GENEINFO=GENE1:11" and second[9:] == ["0/1", "0/0", "./."]
+
+
+def test_combined_equals_accepted_shards_in_order(spark, sf_small, tmp_path):
+    from allelesieve.operators.samples import sample_list_check
+    from allelesieve.sources.tables import CohortTables
+
+    per = str(tmp_path / "per")
+    vcf_output.filtered_vcf_write(spark, sf_small, per)
+    combined = [r["line"] for r in vcf_output.combined_vcf_concat(spark, sf_small, str(tmp_path / "comb")).orderBy("line_no").collect()]
+    accepted = sorted(r["shard_id"] for r in sample_list_check(CohortTables(spark, sf_small).shards).collect() if r["matches"])
+    expected = []
+    for shard in accepted:
+        text = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(per, f"shard_id={shard}", "part-*"))))
+        expected += [ln for ln in text.splitlines() if not ln.startswith("#")]
+    assert [ln for ln in combined if not ln.startswith("#")] == expected
+    assert combined[0].startswith("##fileformat") and sum(ln.startswith("#CHROM") for ln in combined) == 1
