@@ -16,10 +16,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from allelesieve.llm.samples import LabelledTexts, balanced_sample
+from allelesieve.llm.samples import LabelledTexts
 from allelesieve.llm.texts import slices
 
 WINDOW_WORDS = 32
@@ -134,14 +134,13 @@ def _logistic(inputs: np.ndarray, targets: np.ndarray, ridge: float = 0.5) -> np
     return weights
 
 
-def toxicity_column(training: DataFrame, text: Column, text_name: str = "text", label: str = "toxic") -> Column:
-    """The probability that each whole text is toxic, learned from ``training``, whose labels are 1 and 0.
+def toxicity_column(spark: SparkSession, sample: LabelledTexts, text: Column) -> Column:
+    """The probability that each whole text is toxic, learned from ``sample``, whose labels are 1 and 0.
 
-    Dictionaries and calibration come from at most 4,000 texts
-    (``samples.balanced_sample``). Null and empty texts have no gain and score
+    Null and empty texts have no gain and score
     low. With one label only every text gets its side; with none, score 0.
     """
-    shared = training.sparkSession.sparkContext.broadcast(fit_dictionaries(balanced_sample(training, text_name, label)))
+    shared = spark.sparkContext.broadcast(fit_dictionaries(sample))
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

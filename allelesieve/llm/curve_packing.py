@@ -91,7 +91,8 @@ def _encode_words(content: bytes, words: list) -> list[bytes]:
     Each of their first tokens, and no other, begins with a space.
     """
     tokenizer, starts_word = _tokenizer(content)
-    encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    # The batch call is faster even for one text, as it leaves out the tokens' places.
+    encode = lambda text: np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
     plain = [w for w in words if isinstance(w, str) and w and not w[0].isspace() and " " not in w]
     ids = encode("".join(" " + w for w in plain))
     firsts = np.flatnonzero(starts_word[ids])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelesieve.llm import (
@@ -17,7 +17,7 @@ from allelesieve.llm import (
     quality_embeddings,
     token_counts,
 )
-from allelesieve.llm.samples import in_fold
+from allelesieve.llm.samples import balanced_sample, in_fold
 from allelesieve.llm.vocabularies import vocabulary_path
 from allelesieve.sources.tables import read_table
 
@@ -54,42 +54,38 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them takes no part in learning."""
     documents = read_table(spark, tables_dir, "documents")
     held_out = in_fold(F.col("doc_id"), 4, 2)
-    language = language_codes.language_column(documents.where(~held_out), F.col("text"))
+    sample = balanced_sample(documents, documents.where(~held_out), "lang")
+    language = language_codes.language_column(spark, sample, F.col("text"))
     return documents.select("doc_id", held_out.alias("held_out"), language.alias("found")).select(
         "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous")
 
 
-def _labelled(spark: SparkSession, tables_dir: str, documents: DataFrame, folds: int, fold: int) -> DataFrame:
-    """Documents with their labels, without those of the fold that is held out."""
-    labels = read_table(spark, tables_dir, "labels").where(~in_fold(F.col("doc_id"), folds, fold))
-    return documents.select("doc_id", "text").join(labels, "doc_id")
-
-
-def quality_scores(spark: SparkSession, tables_dir: str, documents: DataFrame | None = None):
+def quality_scores(spark: SparkSession, tables_dir: str, documents: DataFrame) -> Column:
     """A column that scores the quality of ``text``, learned from the labelled documents outside one fold of five."""
-    documents = read_table(spark, tables_dir, "documents") if documents is None else documents
-    return quality_embeddings.quality_column(_labelled(spark, tables_dir, documents, 5, 0), F.col("text"))
+    labels = read_table(spark, tables_dir, "labels").where(~in_fold(F.col("doc_id"), 5, 0))
+    return quality_embeddings.quality_column(spark, balanced_sample(documents, labels, "quality"), F.col("text"))
 
 
-def toxicity_scores(spark: SparkSession, tables_dir: str, documents: DataFrame | None = None):
+def toxicity_scores(spark: SparkSession, tables_dir: str, documents: DataFrame) -> Column:
     """A column that scores the toxicity of ``text``, learned from the labelled documents outside one fold of four."""
-    documents = read_table(spark, tables_dir, "documents") if documents is None else documents
-    return compression_toxicity.toxicity_column(_labelled(spark, tables_dir, documents, 4, 2), F.col("text"))
+    labels = read_table(spark, tables_dir, "labels").where(~in_fold(F.col("doc_id"), 4, 2))
+    return compression_toxicity.toxicity_column(spark, balanced_sample(documents, labels, "toxic"), F.col("text"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, and whether it is accepted."""
-    return _scored(spark, tables_dir, quality_scores(spark, tables_dir), 5, 0)
+    documents = read_table(spark, tables_dir, "documents")
+    return _scored(documents, quality_scores(spark, tables_dir, documents), in_fold(F.col("doc_id"), 5, 0))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document, and whether it counts as toxic."""
-    return _scored(spark, tables_dir, toxicity_scores(spark, tables_dir), 4, 2)
+    documents = read_table(spark, tables_dir, "documents")
+    return _scored(documents, toxicity_scores(spark, tables_dir, documents), in_fold(F.col("doc_id"), 4, 2))
 
 
-def _scored(spark: SparkSession, tables_dir: str, score, folds: int, fold: int) -> DataFrame:
-    found = read_table(spark, tables_dir, "documents").select(
-        "doc_id", in_fold(F.col("doc_id"), folds, fold).alias("held_out"), score.alias("score"))
+def _scored(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    found = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return found.withColumn("predicted", (F.col("score") >= ACCEPTED_SCORE).cast("int"))
 
 

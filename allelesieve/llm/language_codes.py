@@ -14,10 +14,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from allelesieve.llm.samples import LabelledTexts, balanced_sample
+from allelesieve.llm.samples import LabelledTexts
 from allelesieve.llm.texts import gram_counts
 
 GRAM_SIZES = (1, 2, 3)
@@ -59,9 +59,10 @@ class CodeModel:
 
 
 def _features(texts: list[str | None]) -> np.ndarray:
-    vectors = np.sqrt(gram_counts(texts, GRAM_SIZES, _BUCKET_BITS))
+    vectors = gram_counts(texts, GRAM_SIZES, _BUCKET_BITS)
+    np.sqrt(vectors, out=vectors)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    return np.hstack([vectors, np.ones((len(texts), 1), np.float32)])
+    return vectors
 
 
 def fit_codes(sample: LabelledTexts, epochs: int = 30, rate: float = 2.0) -> CodeModel:
@@ -99,16 +100,14 @@ def identify(model: CodeModel, texts: list[str | None]) -> list[dict]:
             for best, score, near, known in zip(fit.argmax(axis=1), scores, gap, lettered)]
 
 
-def language_column(training: DataFrame, text: Column, text_name: str = "text", label: str = "lang") -> Column:
-    """A struct of ``language``, ``score`` and ``ambiguous`` for each whole text, learned from ``training``.
+def language_column(spark: SparkSession, sample: LabelledTexts, text: Column) -> Column:
+    """A struct of ``language``, ``score`` and ``ambiguous`` for each whole text, learned from ``sample``.
 
-    The classifiers are fitted on at most 4,000 texts (``samples.balanced_sample``).
     Without labelled texts every result is undetermined. Null texts, and texts
     without a letter, are undetermined too.
     """
-    sample = balanced_sample(training, text_name, label)
     model = fit_codes(sample) if sample.texts else CodeModel([], *[np.zeros((0, 0), np.float32)] * 3)
-    shared = training.sparkSession.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(_SCHEMA)
     def language(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -10,13 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from allelesieve.llm.samples import LabelledTexts, balanced_sample
+from allelesieve.llm.samples import LabelledTexts
 from allelesieve.llm.texts import byte_parts, gram_buckets
 
 GRAM_SIZES = (3, 5)
@@ -87,11 +89,10 @@ def fit_subwords(sample: LabelledTexts, epochs: int = 6, rate: float = 1.0) -> S
     labels = sorted(sample.totals)
     if len(labels) < 2:
         return SubwordModel(np.zeros(1 << BUCKET_BITS, np.float32), 20.0 if labels and labels[0] else -20.0 if labels else 0.0)
-    documents: list = [[] for _ in sample.texts]
-    for number, buckets in features(sample.texts):
-        documents[number].append(buckets)
-    documents = [np.unique(np.concatenate(parts), return_counts=True) for parts in documents]
-    documents = [(ids, (n / n.sum()).astype(np.float32)) for ids, n in documents]
+    documents = []
+    for _, parts in groupby(features(sample.texts), key=itemgetter(0)):
+        ids, n = np.unique(np.concatenate([buckets for _, buckets in parts]), return_counts=True)
+        documents.append((ids, (n / n.sum()).astype(np.float32)))
     targets = np.array([labels.index(label) for label in sample.labels])
     rng = np.random.default_rng(3)
     vectors = rng.uniform(-1, 1, (1 << BUCKET_BITS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
@@ -115,14 +116,13 @@ def fit_subwords(sample: LabelledTexts, epochs: int = 6, rate: float = 1.0) -> S
     return SubwordModel(vectors @ (softmax[:, 1] - softmax[:, 0]), float(shift))
 
 
-def quality_column(training: DataFrame, text: Column, text_name: str = "text", label: str = "quality") -> Column:
-    """The probability that each whole text has the upper of two labels, learned from ``training``.
+def quality_column(spark: SparkSession, sample: LabelledTexts, text: Column) -> Column:
+    """The probability that each whole text has the upper of two labels, learned from ``sample``.
 
-    The model is fitted on at most 4,000 texts (``samples.balanced_sample``).
     Null and empty texts get the share of that label among the labelled rows.
     With one label only, or none, every text gets the same score.
     """
-    shared = training.sparkSession.sparkContext.broadcast(fit_subwords(balanced_sample(training, text_name, label)))
+    shared = spark.sparkContext.broadcast(fit_subwords(sample))
 
     @F.arrow_udf("double")
     def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

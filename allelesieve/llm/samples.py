@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 4_000
+from allelesieve.runtime import reliable_checkpoint
+
+SAMPLE_ROWS = 2_500
 LONGEST_SAMPLED = 20_000
 
 
@@ -25,21 +27,27 @@ def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def balanced_sample(rows: DataFrame, text: str, label: str, most: int = SAMPLE_ROWS,
-                    longest: int = LONGEST_SAMPLED) -> LabelledTexts:
-    """About equally many texts of each label, at most ``most`` in all, chosen by a hash of the text.
+def balanced_sample(documents: DataFrame, labels: DataFrame, label: str, doc_id: str = "doc_id", text: str = "text",
+                    most: int = SAMPLE_ROWS, longest: int = LONGEST_SAMPLED) -> LabelledTexts:
+    """About equally many texts of each label, at most ``most`` in all, chosen by a hash of the id.
 
-    Only texts of 1 to ``longest`` characters are drawn, so that the sample's
-    size in bytes is bounded as well. Rows without a label or text are left out.
+    ``labels`` has the ids and labels that may be learned from. Only texts of 1
+    to ``longest`` characters are drawn, so that the sample's size in bytes is
+    bounded as well. Rows without an id, label or text are left out.
     """
-    usable = rows.where(F.col(label).isNotNull() & F.length(text).between(1, longest)).select(
-        F.col(text).alias("text"), F.col(label).alias("label"))
+    sizes = documents.where(F.length(text).between(1, longest)).select(F.col(doc_id).alias("id"))
+    marked = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
+    # Only ids and labels are shuffled here; the texts of the few chosen ones are fetched by a broadcast of their ids.
+    usable = reliable_checkpoint(sizes.join(marked, "id"), "labelled")
     totals = {row.label: row["count"] for row in usable.groupBy("label").count().orderBy("label").collect()}
     if not totals:
         return LabelledTexts([], [], {})
     rate = F.lit(0.0)
     for value, total in totals.items():
         rate = F.when(F.col("label") == value, min(1.0, most / len(totals) / total)).otherwise(rate)
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    drawn = usable.where(place < rate).limit(most + most // 4).toPandas().sort_values(["label", "text"])
-    return LabelledTexts(drawn["text"].tolist(), drawn["label"].tolist(), totals)
+    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
+    chosen = usable.where(place < rate).dropDuplicates(["id"]).limit(most)
+    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.length("text").between(1, longest))
+    drawn = texts.join(F.broadcast(chosen), "id").select("text", "label").limit(most).toArrow().to_pylist()
+    drawn.sort(key=lambda row: (row["label"], row["text"]))
+    return LabelledTexts([row["text"] for row in drawn], [row["label"] for row in drawn], totals)

@@ -58,7 +58,7 @@ class WordCache:
     frequent ones. Later misses are computed again each time.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 400_000, known: dict | None = None):
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_000_000, known: dict | None = None):
         self.compute, self.limit, self.known = compute, limit, dict(known or {})
 
     def __call__(self, words: list) -> list:
