@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import consequence_ids, gene_symbols, TRUNCATING_SO_IDS
 from allelesieve.functions.vcf_fields import info_value
-from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
+from allelesieve.runtime import bounded_broadcast
 
 SITE_KEY = ("chrom", "pos", "ref", "alt")
 ANNOTATION_FIELDS = ("CLNSIG", "CLNSIGCONF", "GENEINFO", "MC")
@@ -71,7 +71,7 @@ def annotate(alleles: DataFrame, keyed: DataFrame, how: str = "left", key: tuple
     on the key); ``inner`` keeps matches only. The annotation side is
     broadcast when its size allows, so the wide cohort rows are not shuffled.
     """
-    return alleles.join(bounded_broadcast(keyed, BROADCAST_MAX_ROWS * 5), list(key), how)
+    return alleles.join(bounded_broadcast(keyed), list(key), how)
 
 
 def with_trimmed_key(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
 from allelesieve.operators.alleles import ALLELE_KEY, explode_alleles
-from allelesieve.operators.samples import attach_sample_names, shard_sample_lists
+from allelesieve.operators.samples import attach_sample_names, list_sample_index, shard_sample_lists
 from allelesieve.runtime import bounded_broadcast
 
 FORMAT_SLOTS = ("GT", "AD", "GQ", "PS", "RGQ", "FT")
@@ -65,8 +65,13 @@ def sample_table(lines: DataFrame, shards: DataFrame, dense: bool = True, keep:
 
 def _line_alleles(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """Lines with ``_gts``: every cell's GT split into allele tokens."""
-    gts = G.line_gt_texts("calls", "format")
-    return records.select(*keep, F.transform(gts, lambda g: G.gt_alleles(g)).alias("_gts"))
+    return records.select(*keep, _cell_alleles().alias("_gts"))
+
+
+def _cell_alleles() -> F.Column:
+    """Every cell's allele tokens; none at all for a line whose FORMAT has no GT."""
+    gts = F.transform(G.line_gt_texts("calls", "format"), lambda g: G.gt_alleles(g))
+    return F.coalesce(gts, F.array().cast("array<array<string>>"))
 
 
 def _called_samples(gts: F.Column) -> F.Column:
@@ -126,9 +131,8 @@ def prevalence_of_alleles(alleles: DataFrame, shards: DataFrame, keep: tuple[str
     Meant for a filtered allele set, where counting per allele row is cheaper
     than going back to the lines.
     """
-    gts = F.transform(G.line_gt_texts("calls", "format"), lambda g: G.gt_alleles(g))
     allele = F.col("alt_idx").cast("string")
-    counted = alleles.select(*ALLELE_KEY, *keep, gts.alias("_gts")).select(
+    counted = alleles.select(*ALLELE_KEY, *keep, _cell_alleles().alias("_gts")).select(
         *ALLELE_KEY,
         *keep,
         _carriers(F.col("_gts"), allele).alias("carrier_count"),
@@ -158,23 +162,24 @@ def allele_frequency(records: DataFrame, shards: DataFrame) -> DataFrame:
 def sample_call_rates(records: DataFrame, shards: DataFrame) -> DataFrame:
     """Per sample: cells, called cells, cells with a non-reference allele, call rate.
 
-    Cells are counted per (shard, column) first, a partial aggregation that
-    combines map-side, so the names are joined onto one row per shard and
-    column instead of one per cell; then summed per sample name.
+    A line whose FORMAT has no GT counts as not called. Cells are counted per
+    sample list and column first, which combines map-side, so that names are
+    joined onto one row per list and column instead of one per cell.
     """
-    gts = G.line_gt_texts("calls", "format")
-    cells = records.select("shard_id", F.posexplode(gts).alias("sample_idx", "_gt"))
+    lists = bounded_broadcast(shard_sample_lists(shards).select("shard_id", "list_key"))
+    gts = F.coalesce(G.line_gt_texts("calls", "format"), F.transform(F.split("calls", "\t"), lambda _: F.lit(".")))
+    cells = records.join(lists, "shard_id").select("list_key", F.posexplode(gts).alias("sample_idx", "_gt"))
     alleles = G.gt_alleles(F.col("_gt"))
     flags = cells.select(
-        "shard_id",
+        "list_key",
         F.col("sample_idx").cast("int").alias("sample_idx"),
         F.coalesce(F.exists(alleles, G.is_present_allele), F.lit(False)).cast("int").alias("_called"),
         G.has_non_ref(F.col("_gt")).cast("int").alias("_non_ref"),
     )
-    per_column = flags.groupBy("shard_id", "sample_idx").agg(
+    per_column = flags.groupBy("list_key", "sample_idx").agg(
         F.count("*").alias("cells"), F.sum("_called").alias("called"), F.sum("_non_ref").alias("non_ref")
     )
-    named = attach_sample_names(per_column, shards)
+    named = per_column.join(list_sample_index(shards), ["list_key", "sample_idx"])
     per_sample = named.groupBy("sample").agg(
         F.sum("cells").cast("long").alias("cells"),
         F.sum("called").cast("long").alias("called"),

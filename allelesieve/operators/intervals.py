@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
+from allelesieve.runtime import bounded_broadcast
 
 DEFAULT_FLANK = 1_000_000
 # Bin width for the binned overlap join used when targets are too many to
@@ -89,49 +89,30 @@ def _binned(df: DataFrame, bin_size: int) -> DataFrame:
     return df.withColumn("_bin", F.explode(F.sequence(first, F.greatest(first, last))))
 
 
-def overlapping(
-    left: DataFrame, targets: DataFrame, bin_size: int = OVERLAP_BIN, max_broadcast_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Whole ``left`` intervals sharing at least one base with some target.
+def overlapping(left: DataFrame, targets: DataFrame, bin_size: int = OVERLAP_BIN) -> DataFrame:
+    """Whole ``left`` intervals sharing at least one base with some target."""
+    numbered = left.withColumn("_interval", F.struct(*left.columns))
+    hits = overlap_pairs(numbered, targets.select("chrom", "start0", "end"), bin_size).select("_interval").distinct()
+    # Identical intervals give identical answers, so the row itself is the key.
+    return numbered.join(hits, "_interval", "left_semi").drop("_interval")
 
-    Targets (a gene panel's regions) are normally few and are broadcast:
-    an equi-join on contig with a range condition. If there are too many to
-    broadcast, both sides are cut into fixed bins and joined on
-    (contig, bin), which spreads a large contig over many tasks.
+
+def overlap_pairs(left: DataFrame, regions: DataFrame, bin_size: int = OVERLAP_BIN) -> DataFrame:
+    """Every (left row, region) pair sharing at least one base, with the region's columns prefixed ``r_``.
+
+    Both sides are cut into fixed bins and joined on contig and bin, which
+    spreads a large contig over many tasks. A pair that shares several bins is
+    taken from the first one only.
     """
-    t = targets.select(F.col("chrom").alias("_tchrom"), F.col("start0").alias("_tstart"), F.col("end").alias("_tend"))
-    cond = (F.col("chrom") == F.col("_tchrom")) & (F.col("_tstart") < F.col("end")) & (F.col("start0") < F.col("_tend"))
-    small = bounded_broadcast(t, max_broadcast_rows)
-    if small is not t:
-        return left.join(small, cond, "left_semi")
-    # Identical left rows give identical answers, so the row itself is the key.
-    key = left.columns
     lb = _binned(left, bin_size)
-    tb = _binned(targets.select("chrom", "start0", "end"), bin_size).select(
-        F.col("chrom").alias("_tchrom"), F.col("start0").alias("_tstart"), F.col("end").alias("_tend"), F.col("_bin").alias("_tbin")
-    )
-    hits = lb.join(tb, cond & (F.col("_bin") == F.col("_tbin"))).select(*key).distinct()
-    return left.join(hits, key, "left_semi")
-
-
-def overlap_pairs(left: DataFrame, regions: DataFrame, bin_size: int = OVERLAP_BIN,
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Every (left row, region) pair sharing at least one base, with the region's
-    columns prefixed ``r_``. Regions are broadcast after a size check; beyond
-    it both sides are binned and joined on (contig, bin), and pairs found in
-    several bins are kept once."""
-    r = regions.select(*[F.col(c).alias(f"r_{c}") for c in regions.columns])
-    cond = (F.col("chrom") == F.col("r_chrom")) & (F.col("r_start0") < F.col("end")) & (F.col("start0") < F.col("r_end"))
-    small = bounded_broadcast(r, max_broadcast_rows)
-    if small is not r:
-        return left.join(small, cond)
-    lb = _binned(left.withColumn("_row", F.monotonically_increasing_id()), bin_size)
     rb = _binned(regions, bin_size).select(*[F.col(c).alias(f"r_{c}") for c in regions.columns], F.col("_bin").alias("_rbin"))
-    pairs = lb.join(rb, cond & (F.col("_bin") == F.col("_rbin"))).drop("_bin", "_rbin")
-    return pairs.dropDuplicates(["_row", "r_chrom", "r_start0", "r_end"]).drop("_row")
+    first = F.greatest(F.floor(F.col("start0") / bin_size), F.floor(F.col("r_start0") / bin_size))
+    shared = (F.col("chrom") == F.col("r_chrom")) & (F.col("_bin") == F.col("_rbin")) & (F.col("_bin") == first)
+    bases = (F.col("r_start0") < F.col("end")) & (F.col("start0") < F.col("r_end"))
+    return lb.join(rb, shared & bases).drop("_bin", "_rbin")
 
 
-def region_coverage(regions: DataFrame, ranges: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def region_coverage(regions: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per region (``chrom, start0, end, names``): shards whose ranges overlap it,
     bases covered by those ranges inside it, and bases no range covers.
 
@@ -139,10 +120,7 @@ def region_coverage(regions: DataFrame, ranges: DataFrame, max_broadcast_rows: i
     running maximum, so a base covered by several shards counts once. A
     window partition holds the ranges meeting one region.
     """
-    pairs = overlap_pairs(
-        ranges.select("shard_id", "chrom", "start0", "end"), regions.select("chrom", "start0", "end"),
-        max_broadcast_rows=max_broadcast_rows,
-    )
+    pairs = overlap_pairs(ranges.select("shard_id", "chrom", "start0", "end"), regions.select("chrom", "start0", "end"))
     clipped = pairs.select(
         "shard_id", "r_chrom", "r_start0", "r_end",
         F.greatest("start0", "r_start0").alias("_s"), F.least("end", "r_end").alias("_e"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 # until they fit.
 MAX_RANGES = 256
 FIRST_GAP = 100_000
+LONGEST_CONTIG = 1 << 36
 
 
 def site_ranges(sites: DataFrame, gap: int = FIRST_GAP) -> DataFrame:
@@ -35,23 +36,23 @@ def site_ranges(sites: DataFrame, gap: int = FIRST_GAP) -> DataFrame:
 
 
 def bounded_site_ranges(sites: DataFrame, max_ranges: int = MAX_RANGES) -> list[tuple[str, int, int]] | None:
-    """At most ``max_ranges`` ranges covering every site, or None when there are no sites.
+    """At most ``max_ranges`` ranges that cover every site, or None if the sites lie on more contigs than that.
 
-    The gap doubles until the ranges fit; only that bounded list reaches the
+    The gap grows until the ranges fit; only that bounded list reaches the
     driver.
     """
     gap = FIRST_GAP
-    while True:
-        ranges = site_ranges(sites, gap)
-        head = ranges.limit(max_ranges + 1).collect()
+    while gap <= LONGEST_CONTIG:
+        head = site_ranges(sites, gap).limit(max_ranges + 1).collect()
         if len(head) <= max_ranges:
-            return [(r["chrom"], r["lo"], r["hi"]) for r in head] if head else None
-        gap *= 4
+            return [(r["chrom"], r["lo"], r["hi"]) for r in head]
+        gap *= 16
+    return None
 
 
 def range_predicate(ranges: list[tuple[str, int, int]] | None, chrom: str = "chrom", pos: str = "pos") -> Column:
-    """A literal predicate true for positions inside any range (false for none)."""
-    if not ranges:
-        return F.lit(False)
+    """A literal predicate true for positions inside any range; without ranges to go by (None), always true."""
+    if ranges is None:
+        return F.lit(True)
     tests = [(F.col(chrom) == c) & F.col(pos).between(lo, hi) for c, lo, hi in ranges]
-    return reduce(lambda a, b: a | b, tests)
+    return reduce(lambda a, b: a | b, tests, F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from allelesieve.functions.vcf_fields import alt_list, dot_list, info_map, qual_value
 from allelesieve.operators.samples import sample_list_check, shard_sample_lists
-from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
+from allelesieve.runtime import bounded_broadcast
 
 RECORD_COLUMNS = ("shard_id", "line_no", "chrom", "pos", "id", "ref", "alt", "qual", "filter", "info", "format", "calls")
 
@@ -136,7 +136,7 @@ def validate_records(records: DataFrame, shards: DataFrame) -> tuple[DataFrame,
     """
     problems = line_problems(records, shards)
     bad = problems.where(F.size("problems") > 0).dropDuplicates(["shard_id", "line_no"])
-    bad = bounded_broadcast(bad, BROADCAST_MAX_ROWS * 5)
+    bad = bounded_broadcast(bad)
     clean = records.join(bad.select("shard_id", "line_no"), ["shard_id", "line_no"], "left_anti")
     quarantined = records.join(bad, ["shard_id", "line_no"], "inner")
     return clean, quarantined

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import COMPAT, check_mode, gene_symbols, list_symbol, rule_name, strip_text
-from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
+from allelesieve.runtime import bounded_broadcast
 
 
 def load_rules(gene_rules: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def rule_lookup(geneinfos: DataFrame, rules: DataFrame, mode: str = COMPAT) -> D
 
 def attach_rules_with(alleles: DataFrame, lookup: DataFrame, on_unmatched: str = "drop") -> DataFrame:
     """Join alleles to a ``rule_lookup`` frame; unmatched alleles are dropped or fail the job."""
-    lookup = bounded_broadcast(lookup, BROADCAST_MAX_ROWS * 5)
+    lookup = bounded_broadcast(lookup)
     if on_unmatched == "error":
         joined = alleles.join(lookup, "GENEINFO", "left")
         return joined.withColumn(

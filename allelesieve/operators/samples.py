@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from allelesieve.runtime import BROADCAST_MAX_ROWS, bounded_broadcast
+from allelesieve.runtime import bounded_broadcast
 
 FIXED_VCF_COLUMNS = 9
 
@@ -64,7 +64,7 @@ def attach_sample_names(cells: DataFrame, shards: DataFrame) -> DataFrame:
     dropped. Both lookups are broadcast when their size allows.
     """
     lists = bounded_broadcast(shard_sample_lists(shards).select("shard_id", "list_key"))
-    index = bounded_broadcast(list_sample_index(shards), BROADCAST_MAX_ROWS * 10)
+    index = bounded_broadcast(list_sample_index(shards))
     return cells.join(lists, "shard_id").join(index, ["list_key", "sample_idx"]).drop("list_key")
 
 

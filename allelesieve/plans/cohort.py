@@ -12,7 +12,7 @@ from allelesieve.operators import alleles as A
 from allelesieve.operators import calls as C
 from allelesieve.operators import records as R
 from allelesieve.operators import samples as S
-from allelesieve.runtime import fresh_dir, spread_lines
+from allelesieve.runtime import fresh_dir
 from allelesieve.sources.sinks import write_parquet
 from allelesieve.sources.tables import CohortTables
 
@@ -30,36 +30,36 @@ def variant_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_table_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every call of every line, with printed GT and typed FORMAT fields."""
     t = CohortTables(spark, tables_dir)
-    return C.sample_table(spread_lines(t.records), t.shards, dense=True)
+    return C.sample_table(t.records, t.shards, dense=True)
 
 
 def sample_table_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Only the calls holding a non-reference allele."""
     t = CohortTables(spark, tables_dir)
-    return C.sample_table(spread_lines(t.records), t.shards, dense=False).select("shard_id", "line_no", "sample", "gt", "ad", "gq")
+    return C.sample_table(t.records, t.shards, dense=False).select("shard_id", "line_no", "sample", "gt", "ad", "gq")
 
 
 def split_multiallelic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single-ALT rows with every sample's GT and AD recoded to that ALT."""
-    return A.split_multiallelic(spread_lines(CohortTables(spark, tables_dir).records))
+    return A.split_multiallelic(CohortTables(spark, tables_dir).records)
 
 
 def allele_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers, cohort size, called samples and allele copies of every allele."""
     t = CohortTables(spark, tables_dir)
-    return C.prevalence(spread_lines(t.records), t.shards)
+    return C.prevalence(t.records, t.shards)
 
 
 def allele_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allele frequency among called alleles and carrier rate among called samples."""
     t = CohortTables(spark, tables_dir)
-    return C.allele_frequency(spread_lines(t.records), t.shards)
+    return C.allele_frequency(t.records, t.shards)
 
 
 def sample_call_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sample over all lines: cells, called cells, non-reference cells and call rate (QC)."""
     t = CohortTables(spark, tables_dir)
-    return C.sample_call_rates(spread_lines(t.records), t.shards)
+    return C.sample_call_rates(t.records, t.shards)
 
 
 def multiallelic_site_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

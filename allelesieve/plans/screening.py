@@ -155,7 +155,7 @@ def write_carrier_report(by_sample: DataFrame, path: str) -> str:
 
 def carrier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text report: a carrier count line, then one tag line per person."""
-    return report_lines(screen(CohortTables(spark, tables_dir), COMPAT))
+    return report_lines(reliable_checkpoint(screen(CohortTables(spark, tables_dir), COMPAT)))
 
 
 def gene_carrier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,37 +9,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension may have to be broadcast. Above it the
-# join is left to the planner (sort-merge, or AQE's runtime broadcast).
-BROADCAST_MAX_ROWS = 200_000
+# Largest size of a table that is broadcast, as Spark estimates it from the
+# stored files. Above it the join is left to the planner.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably holds at most ``max_rows`` rows.
+def _planned_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check runs a limited count, which is cheap for the small dimension
-    tables this is meant for. A larger side is returned unmarked, so the
-    join falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it takes at most ``max_bytes``.
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Give a scan of genotype lines at least two partitions per core before per-cell work.
-
-    A line expands into one row per sample, so a small table read as a few
-    partitions would leave most cores idle through the expansion. A scan
-    that already has that many partitions (any large input) is returned
-    unchanged, so big inputs are never reshuffled; a smaller one is spread
-    round-robin, which moves the compact lines, not the expanded cells.
-    Only meant for plain scans, where counting partitions runs no job.
+    The planner's size is used where it is already small enough. Otherwise
+    ``df`` is computed once into the shared folder and its stored size decides;
+    the join then reads what was stored, so nothing is computed twice.
     """
-    target = 2 * lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
+    if _planned_bytes(df) <= max_bytes:
+        return F.broadcast(df)
+    stored = reliable_checkpoint(df, "small-side")
+    return F.broadcast(stored) if _planned_bytes(stored) <= max_bytes else stored
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from allelesieve.sources.paths import resolve_path
+
 PARQUET_COMPRESSION = "zstd"
 
 
@@ -51,7 +53,6 @@ def _schema_file_writer(targets_json: str, column: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import json
 
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
         from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -61,7 +62,7 @@ def _schema_file_writer(targets_json: str, column: str):
             for value in batch[column]:
                 for base, arrow_schema in targets:
                     folder = f"{base}/{column}={value}"
-                    fs, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
+                    fs, root = resolve_path(folder)
                     fs.create_dir(root, recursive=True)
                     target = f"{root}/part-00000-empty.{PARQUET_COMPRESSION}.parquet"
                     pq.write_table(arrow_schema.empty_table(), target, filesystem=fs, compression=PARQUET_COMPRESSION)

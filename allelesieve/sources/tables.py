@@ -18,6 +18,7 @@ TABLE_NAMES = (
     "shard_intervals",
     "annotation_records",
     "export_log",
+    "exported_files",
     "gene_features",
     "gene_rules",
     "gene_lists",

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allelesieve.sources.paths import resolve_path
+
 VCF_NAME = r"(?i)\.vcf(\.gz|\.bgz)?$"
 MAGIC = b"##fileformat=VCF"
 # Flush a batch of lines at this many bytes or rows, whichever comes first.
@@ -56,17 +58,6 @@ def list_vcf_files(spark: SparkSession, location: str) -> DataFrame:
     return listing.select("path", shard_stem(F.col("path")).alias("shard_id"))
 
 
-def resolve_path(path: str) -> tuple[object, str]:
-    """A pyarrow file system and the path inside it, for local paths and URIs."""
-    import pyarrow.fs as pafs
-
-    if path.startswith("file:"):
-        return pafs.LocalFileSystem(), re.sub(r"^file:(//)?", "", path)
-    if "://" in path:
-        return pafs.FileSystem.from_uri(path)
-    return pafs.LocalFileSystem(), path
-
-
 def open_text(path: str) -> io.BufferedReader:
     """A binary line reader over ``path``, decompressing ``.gz`` and ``.bgz`` files."""
     fs, inner = resolve_path(path)

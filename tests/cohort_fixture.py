@@ -21,6 +21,7 @@ SCHEMAS = {
     "filter string, info string",
     "export_log": "event_id bigint, shard_id string, output string, status string, path string, logged_at timestamp, "
     "n_bytes bigint",
+    "exported_files": "file_id bigint, shard_id string, output string, path string, n_rows bigint, modified_at timestamp",
     "gene_features": "seqname string, source string, feature string, start bigint, end bigint, score string, "
     "strand string, frame string, attributes string",
     "gene_rules": "row_no int, gene string, gene_mim string, disease string, disorder_mim string, "

@@ -44,8 +44,8 @@ def test_overlap_equals_brute_force(spark, left, targets):
         (name, c, s, s + n) for c, s, n, name in left
         if any(tc == c and ts < s + n and s < ts + tn for tc, ts, tn, _ in targets)
     )
-    for max_rows in (IV.BROADCAST_MAX_ROWS, 0):
-        got = IV.overlapping(lf, tf, bin_size=16, max_broadcast_rows=max_rows)
+    for bin_size in (16, 1000):
+        got = IV.overlapping(lf, tf, bin_size=bin_size)
         assert sorted((r["shard_id"], r["chrom"], r["start0"], r["end"]) for r in got.collect()) == want
 
 
@@ -60,9 +60,8 @@ def test_region_coverage_equals_brute_force(spark, ranges, regions):
         hits = [(name, rs, rs + n) for rc, rs, n, name in ranges if rc == c and rs < e and s < rs + n]
         covered = {b for _, rs, re_ in hits for b in range(max(rs, s), min(re_, e))}
         want[(c, s, e)] = (len({h[0] for h in hits}), len(covered), e - s - len(covered))
-    for max_rows in (IV.BROADCAST_MAX_ROWS, 0):
-        got = IV.region_coverage(merged, rf, max_broadcast_rows=max_rows).collect()
-        assert {(r["chrom"], r["start0"], r["end"]): (r["shards"], r["covered_bases"], r["uncovered_bases"]) for r in got} == want
+    got = IV.region_coverage(merged, rf).collect()
+    assert {(r["chrom"], r["start0"], r["end"]): (r["shards"], r["covered_bases"], r["uncovered_bases"]) for r in got} == want
 
 
 def test_screen_does_not_depend_on_partitioning(spark, data_root):
