@@ -84,13 +84,19 @@ def _tree(content: bytes) -> BytePairTree:
     return BytePairTree(parse_ranks(content))
 
 
+@lru_cache(maxsize=1)
+def _word_ids(content: bytes) -> WordCache:
+    """One cache for all tasks that a worker runs."""
+    return WordCache(_tree(content).encode_words)
+
+
 def encode_column(spark: SparkSession, ranks_file: str, text: Column) -> Column:
     """Token ids of each whole text as little-endian unsigned 32-bit integers (null and empty: no bytes)."""
     content = spark.sparkContext.broadcast(read_shared_file(ranks_file))
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = WordCache(_tree(content.value).encode_words)
+        ids = _word_ids(content.value)
         for batch in batches:
             yield pa.array([b"".join(b"".join(ids(spaced_words(part))) for part in slices(value.as_py() or ""))
                             for value in batch], pa.binary())

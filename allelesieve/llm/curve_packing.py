@@ -100,6 +100,12 @@ def _encode_words(content: bytes, words: list) -> list[bytes]:
     return [found[w] if w in found else encode(spelled(w)).tobytes() for w in words]
 
 
+@lru_cache(maxsize=1)
+def _word_ids(content: bytes) -> WordCache:
+    """One cache for all tasks that a worker runs."""
+    return WordCache(lambda missing: _encode_words(content, missing))
+
+
 class _Packer:
     """Cuts a stream of tokenized documents into full sequences."""
 
@@ -163,7 +169,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = SE
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words = WordCache(lambda missing: _encode_words(content.value, missing))
+        words = _word_ids(content.value)
         packer = _Packer(TaskContext.get().partitionId() << 40, capacity)
         end = np.array([SEPARATOR_ID], "<u4").tobytes()
         for batch in batches:

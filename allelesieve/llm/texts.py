@@ -58,8 +58,8 @@ class WordCache:
     frequent ones. Later misses are computed again each time.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_000_000, known: dict | None = None):
-        self.compute, self.limit, self.known = compute, limit, dict(known or {})
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_000_000):
+        self.compute, self.limit, self.known = compute, limit, {}
 
     def __call__(self, words: list) -> list:
         values = list(map(self.known.get, words))

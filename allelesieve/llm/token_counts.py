@@ -58,6 +58,12 @@ def _lengths(model: bytes):
                           for word, ids in zip(words, processor.encode(words, num_threads=1))]
 
 
+@lru_cache(maxsize=1)
+def _word_lengths(model: bytes) -> WordCache:
+    """One cache for all tasks that a worker runs."""
+    return WordCache(_lengths(model))
+
+
 def frequent_pre_tokens(texts: DataFrame, text: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
     """The most frequent pre-tokens of all texts, at most ``size``.
 
@@ -96,7 +102,8 @@ def count_tokens(texts: DataFrame, model_file: str, text: str = "text") -> Colum
     @F.arrow_udf("long")
     def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, known = table.value
-        lengths = WordCache(_lengths(model), known=known)
+        lengths = _word_lengths(model)
+        lengths.known.update(known)
         for batch in batches:
             yield pa.array([sum(sum(lengths(words)) for words in pre_tokens(value.as_py())) for value in batch],
                            pa.int64())
