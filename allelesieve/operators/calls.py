@@ -125,6 +125,13 @@ def prevalence(records: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ("
     return counts.select(*ALLELE_KEY, *keep, "carrier_count", "total_samples", "called_samples", "allele_count")
 
 
+def with_carrier_counts(alleles: DataFrame) -> DataFrame:
+    """Exploded alleles with ``carrier_count`` and ``called_samples`` of their line added."""
+    counted = alleles.withColumn("_gts", _cell_alleles())
+    return counted.withColumns({"carrier_count": _carriers(F.col("_gts"), F.col("alt_idx").cast("string")),
+                                "called_samples": _called_samples(F.col("_gts"))}).drop("_gts")
+
+
 def prevalence_of_alleles(alleles: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ("chrom", "pos", "ref", "alt")) -> DataFrame:
     """Prevalence counts for already exploded alleles (with their line's ``format`` and ``calls``).
 

@@ -7,6 +7,7 @@ event log; over the input tables registered as views under their own names.
 from __future__ import annotations
 
 from allelesieve.plans.cohort_sql import SAMPLE_COLUMNS, SAMPLE_INDEX_CTE, TAB, as_double, as_long, info_text, per_alt
+from allelesieve.plans.regions_sql import TARGET_SHARD_MANIFEST_SQL
 from allelesieve.plans.screening_sql import kept_cte
 
 COMMITTED_CTE = """
@@ -44,6 +45,10 @@ SELECT shard_id, line_no, alt_idx, chrom, pos, ref, alt, CLNSIG, GENEINFO, MC,
 FROM kept
 """
 
+PANEL_SHARD_EXPORT_SQL = f"""
+SELECT * FROM ({PATHOGENIC_VARIANT_EXPORT_SQL}) WHERE shard_id IN (SELECT shard_id FROM ({TARGET_SHARD_MANIFEST_SQL}))
+"""
+
 PATHOGENIC_SAMPLE_EXPORT_SQL = f"""
 WITH {kept_cte(False).strip()}, {SAMPLE_INDEX_CTE.strip()},
 lines AS (

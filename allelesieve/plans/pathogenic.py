@@ -14,42 +14,39 @@ from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import COMPAT
 from allelesieve.operators.alleles import ALLELE_KEY, explode_alleles, typed_info_columns
-from allelesieve.operators.annotate import SITE_KEY, annotate, annotation_sites, key_annotations
+from allelesieve.operators.annotate import ANNOTATION_FIELDS, SITE_KEY, annotate, annotation_sites, key_annotations
 from allelesieve.operators.filters import filter_panel, filter_significance
 from allelesieve.operators.rules import gene_list
 from allelesieve.operators.pruning import bounded_site_ranges, range_predicate
 from allelesieve.runtime import reliable_checkpoint
 from allelesieve.sources.tables import CohortTables
 
-VARIANT_COLUMNS = (
-    *ALLELE_KEY, "chrom", "pos", "ref", "alt", "CLNSIG", "GENEINFO", "MC",
-    "AF", "AN", "AC", "QUALapprox", "AS_QUALapprox", "SCORE",
-)
 
+def keyed_annotations(tables: CohortTables, fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
+    """Annotations renamed to cohort contigs, one row per site key (lowest id), with the INFO ``fields``."""
+    return key_annotations(annotation_sites(tables.annotations, tables.contig_aliases, fields).drop("info"))
 
-def keyed_annotations(tables: CohortTables) -> DataFrame:
-    """Annotations renamed to cohort contigs, one row per site key (lowest id)."""
-    return key_annotations(annotation_sites(tables.annotations, tables.contig_aliases).drop("info"))
 
-
-def reportable_annotations(tables: CohortTables, mode: str = COMPAT, panel: DataFrame | None = None) -> DataFrame:
+def reportable_annotations(tables: CohortTables, mode: str = COMPAT, panel: DataFrame | None = None,
+                           fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
     """Keyed annotations that are P/LP and name a panel gene.
 
     Keying comes first: the lowest id decides a site even if another id at
     that site would pass the filters.
     """
     panel = gene_list(tables.gene_lists, "panel") if panel is None else panel
-    return filter_panel(filter_significance(keyed_annotations(tables), mode), panel, mode)
+    return filter_panel(filter_significance(keyed_annotations(tables, fields), mode), panel, mode)
 
 
-def stored_reportable_annotations(tables: CohortTables, mode: str = COMPAT) -> DataFrame:
+def stored_reportable_annotations(tables: CohortTables, mode: str = COMPAT,
+                                  fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
     """``reportable_annotations`` computed once and kept in the shared checkpoint folder.
 
     For jobs that use the small annotation side more than once (the allele
     join, its size check, the rule lookup): the annotation pass then runs
     once instead of once per use.
     """
-    return reliable_checkpoint(reportable_annotations(tables, mode))
+    return reliable_checkpoint(reportable_annotations(tables, mode, fields=fields))
 
 
 def pathogenic_alleles(

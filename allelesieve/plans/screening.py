@@ -15,6 +15,7 @@ from allelesieve.functions.clinical import COMPAT, STRICT
 from allelesieve.functions.vcf_fields import contig_rank
 from allelesieve.operators import carriers as CA
 from allelesieve.operators.alleles import ALLELE_KEY
+from allelesieve.operators.annotate import ANNOTATION_FIELDS
 from allelesieve.operators.calls import prevalence_of_alleles
 from allelesieve.operators.rules import attach_rules_with, load_rules, rule_lookup
 from allelesieve.plans.pathogenic import (
@@ -44,9 +45,9 @@ def rules_by_geneinfo(t: CohortTables, select_mode: str = COMPAT, match_mode: st
     return rule_lookup(reportable, load_rules(t.gene_rules), match_mode)
 
 
-def ruled_alleles(t: CohortTables, mode: str = COMPAT) -> DataFrame:
-    """P/LP panel alleles with the gene and rule that apply to them."""
-    reportable = stored_reportable_annotations(t, mode)
+def ruled_alleles(t: CohortTables, mode: str = COMPAT, fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
+    """P/LP panel alleles with the gene and rule that apply to them, and the annotation's INFO ``fields``."""
+    reportable = stored_reportable_annotations(t, mode, fields)
     alleles = pathogenic_alleles(t, mode, reportable=reportable)
     return attach_rules_with(alleles, rules_by_geneinfo(t, mode, mode, reportable))
 
@@ -86,14 +87,15 @@ def compound_het_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select(*ALLELE_KEY, "sample", "tag", "status")
 
 
-def _findings_long(t: CohortTables, mode: str) -> DataFrame:
+def findings(t: CohortTables, mode: str = COMPAT) -> DataFrame:
+    """Every reported finding with its person, gene, site and verdict."""
     kept = resolved_findings(t, mode)
     return kept.select(*ALLELE_KEY, "sample", "gene", "chrom", "pos", "ref", "alt", "status")
 
 
 def findings_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reported finding as a row: person, gene, site and verdict."""
-    return _findings_long(CohortTables(spark, tables_dir), COMPAT)
+    return findings(CohortTables(spark, tables_dir), COMPAT)
 
 
 def screen(t: CohortTables, mode: str = COMPAT) -> DataFrame:
@@ -160,8 +162,8 @@ def carrier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gene_carrier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gene: distinct carriers, findings and het findings."""
-    findings = _findings_long(CohortTables(spark, tables_dir), COMPAT)
-    return findings.groupBy("gene").agg(
+    found = findings(CohortTables(spark, tables_dir), COMPAT)
+    return found.groupBy("gene").agg(
         F.count_distinct("sample").alias("carriers"),
         F.count("*").alias("findings"),
         F.count_if(F.col("status") == CA.HET).alias("het_findings"),
@@ -174,14 +176,14 @@ def approx_gene_carrier_counts(spark: SparkSession, tables_dir: str) -> DataFram
     The sketch merges map-side, so a gene carried by a large share of the
     cohort costs one small sketch per partition instead of a distinct set.
     """
-    findings = _findings_long(CohortTables(spark, tables_dir), COMPAT)
-    return findings.groupBy("gene").agg(F.approx_count_distinct("sample", APPROX_RSD).cast("long").alias("carriers_est"))
+    found = findings(CohortTables(spark, tables_dir), COMPAT)
+    return found.groupBy("gene").agg(F.approx_count_distinct("sample", APPROX_RSD).cast("long").alias("carriers_est"))
 
 
 def findings_with_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each finding joined to every disease row of its gene (kept once if none)."""
     t = CohortTables(spark, tables_dir)
-    findings = _findings_long(t, COMPAT)
+    found = findings(t, COMPAT)
     diseases = bounded_broadcast(
         t.gene_rules.select(
             F.regexp_replace("gene", r"^\s+|\s+$", "").alias("gene"),
@@ -191,15 +193,15 @@ def findings_with_disease(spark: SparkSession, tables_dir: str) -> DataFrame:
             "inheritance",
         )
     )
-    return findings.join(diseases, "gene", "left").select(
+    return found.join(diseases, "gene", "left").select(
         *ALLELE_KEY, "sample", "gene", "row_no", "disease", "phenotype_category", "inheritance"
     )
 
 
 def sample_finding_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per person: findings, distinct genes and hits."""
-    findings = _findings_long(CohortTables(spark, tables_dir), COMPAT)
-    return findings.groupBy("sample").agg(
+    found = findings(CohortTables(spark, tables_dir), COMPAT)
+    return found.groupBy("sample").agg(
         F.count("*").alias("findings"),
         F.count_distinct("gene").alias("genes"),
         F.count_if(F.col("status") == CA.HIT).alias("hits"),

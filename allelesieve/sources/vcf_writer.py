@@ -31,8 +31,6 @@ ANNOTATION_DECLARATIONS = (
     '##INFO=<ID=GENEINFO,Number=1,Type=String,Description="Gene symbols and ids of the matched annotation">',
     '##INFO=<ID=MC,Number=.,Type=String,Description="Molecular consequences of the matched annotation">',
 )
-# Lines per writer task at most; more lines spread over more part files.
-LINES_PER_PART = 2_000_000
 
 
 def subset_value(value: Column, number: Column, alt_idx: Column, n_alts: Column) -> Column:
@@ -60,7 +58,9 @@ def subset_value(value: Column, number: Column, alt_idx: Column, n_alts: Column)
 
 
 def _split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
-    entries = F.split(info, ";")
+    # The matched annotation replaces what the line said under the same key.
+    replaced = F.array_compact(F.array(*[F.when(F.col(k).isNotNull(), F.lit(k)) for k in ANNOTATION_INFO]))
+    entries = F.filter(F.split(info, ";"), lambda e: ~F.array_contains(replaced, F.substring_index(e, "=", 1)))
 
     def one(entry: Column) -> Column:
         key = F.substring_index(entry, "=", 1)
@@ -68,7 +68,7 @@ def _split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column)
         number = F.coalesce(F.try_element_at(numbers, key), F.lit("."))
         return F.when(F.instr(entry, "=") > 0, F.concat(key, F.lit("="), subset_value(value, number, alt_idx, n_alts))).otherwise(entry)
 
-    return F.when(info == ".", F.lit(None).cast("string")).otherwise(F.array_join(F.transform(entries, one), ";"))
+    return F.when(info == ".", F.lit(None).cast("string")).otherwise(F.nullif(F.array_join(F.transform(entries, one), ";"), F.lit("")))
 
 
 def _annotation_info() -> Column:
@@ -156,10 +156,6 @@ def _ordered_lines(header: DataFrame, data: DataFrame, key: str | None) -> DataF
     return head.unionByName(body)
 
 
-def _parts(lines: DataFrame) -> int:
-    return max(1, -(-lines.count() // LINES_PER_PART))
-
-
 def write_vcf_by_shard(header: DataFrame, data: DataFrame, out_dir: str, compression: str | None = None) -> str:
     """Write one VCF folder per shard under ``out_dir/shard_id=<id>/``.
 
@@ -168,7 +164,7 @@ def write_vcf_by_shard(header: DataFrame, data: DataFrame, out_dir: str, compres
     """
     lines = _ordered_lines(header, data, "shard_id").withColumn("_key", F.col("shard_id"))
     order = ["_key", "_section", "_o1", "_o2"]
-    ordered = lines.repartitionByRange(_parts(lines), *order).sortWithinPartitions(*order)
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.select("shard_id", "line").write.mode("errorifexists").partitionBy("shard_id")
     if compression:
         writer = writer.option("compression", compression)
@@ -184,7 +180,7 @@ def write_vcf_combined(header: DataFrame, data: DataFrame, out_dir: str, single_
     if single_file:
         ordered = lines.orderBy(*order).coalesce(1)
     else:
-        ordered = lines.repartitionByRange(_parts(lines), *order).sortWithinPartitions(*order)
+        ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     writer = ordered.select("line").write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
