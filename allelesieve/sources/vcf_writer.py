@@ -57,10 +57,9 @@ def subset_value(value: Column, number: Column, alt_idx: Column, n_alts: Column)
     )
 
 
-def _split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
-    # The matched annotation replaces what the line said under the same key.
-    replaced = F.array_compact(F.array(*[F.when(F.col(k).isNotNull(), F.lit(k)) for k in ANNOTATION_INFO]))
-    entries = F.filter(F.split(info, ";"), lambda e: ~F.array_contains(replaced, F.substring_index(e, "=", 1)))
+def split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
+    """INFO cut to one ALT by each field's declared Number; null where nothing is left."""
+    entries = F.split(info, ";")
 
     def one(entry: Column) -> Column:
         key = F.substring_index(entry, "=", 1)
@@ -75,7 +74,8 @@ def _annotation_info() -> Column:
     return F.concat_ws(";", *[F.when(F.col(k).isNotNull(), F.concat(F.lit(f"{k}="), F.col(k))) for k in ANNOTATION_INFO])
 
 
-def _split_cells(calls: Column, fmt: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
+def split_cells(calls: Column, fmt: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
+    """A line's sample cells cut to one ALT, with GT recoded to it."""
     keys = F.split(fmt, ":")
 
     def cell(c: Column) -> Column:
@@ -110,7 +110,10 @@ def split_record_lines(alleles: DataFrame, shards: DataFrame) -> DataFrame:
     numbers = bounded_broadcast(field_numbers(shards))
     rows = alleles.join(numbers, "shard_id", "left")
     k, n = F.col("alt_idx"), F.col("n_alts")
-    info = _split_info(F.col("info"), F.col("info_numbers"), k, n)
+    # The matched annotation replaces what the line said under the same key.
+    replaced = F.array_compact(F.array(*[F.when(F.col(key).isNotNull(), F.lit(key)) for key in ANNOTATION_INFO]))
+    own = F.filter(F.split("info", ";"), lambda e: ~F.array_contains(replaced, F.substring_index(e, "=", 1)))
+    info = split_info(F.array_join(own, ";"), F.col("info_numbers"), k, n)
     added = _annotation_info()
     full_info = F.coalesce(
         F.when((info.isNull()) & (added == ""), F.lit(".")),
@@ -118,7 +121,7 @@ def split_record_lines(alleles: DataFrame, shards: DataFrame) -> DataFrame:
         F.when(added == "", info),
         F.concat(info, F.lit(";"), added),
     )
-    cells = _split_cells(F.col("calls"), F.col("format"), F.col("format_numbers"), k, n)
+    cells = split_cells(F.col("calls"), F.col("format"), F.col("format_numbers"), k, n)
     fixed = [F.col("chrom"), F.col("pos").cast("string"), F.col("id"), F.col("ref"), F.col("alt"), F.col("qual"), F.col("filter")]
     line = F.concat_ws("\t", *fixed, full_info, F.col("format"), cells)
     sites_only = F.concat_ws("\t", *fixed, full_info)
