@@ -5,12 +5,14 @@ same sides of random planes are sorted next to each other and compared. The
 graph is then refined until a round finds no new link: every vector introduces
 its neighbours to each other. Neighbour lists are short, so a list that is
 full of links may lack some; such lists are enlarged to the whole component.
-An audit compares the links of some vectors with those found by brute force.
+A pair with no other neighbours has nobody to introduce it. So new projections
+are tried until several in a row connect nothing that was apart: each of them
+gives every missing link the same chance, whatever the size of its group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,9 @@ NEIGHBOURS = 16
 USEFUL = 0.5
 PROJECTIONS, PLANES, RUN = 6, 24, 64
 BLOCK = 1024
-AUDITED, RECALL = 256, 0.99
+# The search ends after so many seeds in a row that connect nothing new. Their runs are
+# longer, as only what connects a run leaves it.
+QUIET_SEEDS, LONG_RUN = 3, 256
 _EDGES = "src long, dst long, sim double"
 
 
@@ -64,13 +68,31 @@ def _edges(ids: np.ndarray, units: np.ndarray, most: int) -> list[np.ndarray]:
     return [ids[rows], ids[columns], near[rows, columns]]
 
 
+def _ties(ids: np.ndarray, units: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """Pairs that connect all vectors which links among those given connect; no vector is in more than two."""
+    linked = units @ units.T >= threshold
+    np.fill_diagonal(linked, True)
+    rows = np.flatnonzero(linked.sum(axis=1) > 1)
+    if not len(rows):
+        return [ids[:0], ids[:0]]
+    ids, linked = ids[rows], linked[np.ix_(rows, rows)]
+    least, before = ids, None
+    while before is None or (least != before).any():
+        before, least = least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1)
+    order = np.lexsort((ids, least))
+    together = np.flatnonzero(least[order][1:] == least[order][:-1])
+    return [ids[order][together], ids[order][together + 1]]
+
+
 def _as_batch(parts: list, names: list[str]) -> pa.RecordBatch:
-    columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
+    empty = ([np.zeros(0, np.int64)] * 2 + [np.zeros(0)])[:len(names)]
+    columns = [np.concatenate(c) for c in zip(*parts)] if parts else empty
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
-def _projected_edges(vectors: DataFrame, seed: int) -> DataFrame:
-    """Edges between vectors that some random projection sorts close together."""
+def _projected(vectors: DataFrame, seed: int, run: int, pairs: Callable[[np.ndarray, np.ndarray], list], schema: str) -> DataFrame:
+    """What ``pairs`` finds in each run of vectors that a random projection sorts close together."""
+    names = [field.split()[0] for field in schema.split(", ")]
 
     @F.arrow_udf("array<long>")
     def sides(units: pa.Array) -> pa.Array:
@@ -88,15 +110,15 @@ def _projected_edges(vectors: DataFrame, seed: int) -> DataFrame:
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-            bounds = sorted({*range(0, len(keys), RUN), *cuts.tolist(), len(keys)})
-            parts = [_edges(np.asarray(batch.column(1))[a:b], _matrix(batch.column(2).slice(a, b - a)), NEIGHBOURS)
+            bounds = sorted({*range(0, len(keys), run), *cuts.tolist(), len(keys)})
+            parts = [pairs(np.asarray(batch.column(1))[a:b], _matrix(batch.column(2).slice(a, b - a)))
                      for a, b in zip(bounds, bounds[1:]) if b - a > 1]
-            yield _as_batch(parts, ["src", "dst", "sim"])
+            yield _as_batch(parts, names)
 
     spread = vectors.select("space", "id", "unit", F.posexplode(sides("unit")).alias("projection", "side"))
     spread = spread.withColumn("space", F.concat_ws("/", "projection", "space"))
     ordered = spread.repartitionByRange("space", "side", "id").sortWithinPartitions("space", "side", "id")
-    return ordered.select("space", "id", "unit").mapInArrow(compare, _EDGES)
+    return ordered.select("space", "id", "unit").mapInArrow(compare, schema)
 
 
 def _nearest(edges: DataFrame, most: int) -> DataFrame:
@@ -162,26 +184,19 @@ def _unit(embedding: Column) -> Column:
     return scaled[0]
 
 
-def _recall(vectors: DataFrame, counted: DataFrame, threshold: float) -> float:
-    """The share of all links of about 256 vectors, found by brute force, that ``counted`` has."""
-    chosen = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(max(vectors.count(), AUDITED))) < AUDITED
-    asked = vectors.where(chosen).toPandas()
-    queries = vectors.sparkSession.sparkContext.broadcast(
-        {space: (np.array(rows["id"]), np.stack(rows["unit"])) for space, rows in asked.groupby("space")})
+def _across(links: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs of different components, ``a`` and ``b``, that ``links`` connect. An unlinked vector is its own component."""
+    place = lambda end, name: components.select(F.col("node").alias(end), F.col("component").alias(name))
+    placed = links.join(place("src", "a"), "src", "left").join(place("dst", "b"), "dst", "left")
+    return placed.select(F.coalesce("a", "src").alias("a"), F.coalesce("b", "dst").alias("b")).where("a != b").distinct()
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spaces = np.array(batch["space"].to_pylist(), object)
-            for space, (ids, units) in queries.value.items():
-                rows = np.flatnonzero(spaces == space)
-                if len(rows):
-                    part = batch.take(pa.array(rows))
-                    linked = (units @ _matrix(part["unit"]).T >= threshold) & (ids[:, None] != np.asarray(part["id"]))
-                    yield _as_batch([[ids, (linked @ np.asarray(part["copies"])).astype(np.int64)]], ["id", "truth"])
 
-    truth = vectors.mapInArrow(search, "id long, truth long").groupBy("id").agg(F.sum("truth").alias("truth"))
-    both = truth.join(counted, "id", "left").agg(F.sum("truth"), F.sum(F.coalesce("links", F.lit(0)))).first()
-    return both[1] / both[0] if both[0] else 1.0
+def _joined(components: DataFrame, across: DataFrame) -> DataFrame:
+    """``components`` after those that ``across`` pairs have become one."""
+    moved = connected_components(across, "a", "b").select(F.col("node").alias("component"), F.col("component").alias("into"))
+    known = components.join(moved, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    alone = moved.select(F.col("component").alias("node"), F.col("into").alias("component")).join(components, "node", "left_anti")
+    return known.union(alone)
 
 
 def link_neighbours(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: str = "vec_id",
@@ -204,22 +219,23 @@ def link_neighbours(vectors: DataFrame, threshold: float = THRESHOLD, vec_id: st
     distinct = reliable_checkpoint(given.where("print is not null and vec_id is not null").groupBy("print").agg(
         F.min("vec_id").alias("id"), F.first("space").alias("space"), F.first("unit").alias("unit"),
         F.count("*").alias("copies")), "vectors")
-    edges, seed, recall = None, 0, 0.0
-    while recall < RECALL:
-        found = _projected_edges(distinct, seed)
-        edges = reliable_checkpoint((found if edges is None else found.union(edges)).distinct(), "edges")
-        components, merged = None, True
-        while merged:
-            components = connected_components(edges.where(F.col("sim") >= threshold), "src", "dst")
-            fresh = reliable_checkpoint(_introduced_edges(_nearest(edges, NEIGHBOURS), distinct), "edges")
-            place = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_in"))
-            across = (fresh.where(F.col("sim") >= threshold).join(place("src"), "src", "left").join(place("dst"), "dst", "left")
-                      .where(F.coalesce("src_in", "src") != F.coalesce("dst_in", "dst")))
-            merged = not across.isEmpty()
-            edges = reliable_checkpoint(edges.union(fresh).distinct(), "edges") if merged else edges
-        members = distinct.join(components.withColumnRenamed("node", "id"), "id")
-        counted = reliable_checkpoint(_count_links(members, threshold), "links")
-        recall, seed = _recall(distinct, counted, threshold), seed + 1
+    nearest = lambda ids, units: _edges(ids, units, NEIGHBOURS)
+    edges, merged = reliable_checkpoint(_projected(distinct, 0, RUN, nearest, _EDGES).distinct(), "edges"), True
+    while merged:
+        components = connected_components(edges.where(F.col("sim") >= threshold), "src", "dst")
+        fresh = reliable_checkpoint(_introduced_edges(_nearest(edges, NEIGHBOURS), distinct), "edges")
+        merged = not _across(fresh.where(F.col("sim") >= threshold), components).isEmpty()
+        edges = reliable_checkpoint(edges.union(fresh).distinct(), "edges") if merged else edges
+    seed, quiet = 0, 0
+    while quiet < QUIET_SEEDS:
+        seed += 1
+        found = _projected(distinct, seed, LONG_RUN, lambda ids, units: _ties(ids, units, threshold), "src long, dst long")
+        across = reliable_checkpoint(_across(found.distinct(), components), "links")
+        quiet = quiet + 1 if across.isEmpty() else 0
+        components = components if quiet else reliable_checkpoint(_joined(components, across), "links")
+    # Links lie inside components, so the count is exact once these are whole.
+    members = distinct.join(components.withColumnRenamed("node", "id"), "id")
+    counted = reliable_checkpoint(_count_links(members, threshold), "links")
     known = (distinct.select("print", "id", "copies").join(components.withColumnRenamed("node", "id"), "id", "left")
              .join(counted, "id", "left")
              .select("print", F.coalesce("component", "id").alias("component_id"),

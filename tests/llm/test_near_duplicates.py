@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -87,3 +88,18 @@ def test_embedding_links_equal_brute_force(spark):
     assert {i: got[i] for i in ids} == {i: (int(n), root[i]) for i, n in zip(ids, near.sum(axis=1))}
     assert all(got[r[0]] == (0, r[0]) for r in odd)
     assert link_neighbours(frame.limit(0)).count() == 0
+
+
+def test_isolated_pairs_are_linked_beside_a_large_group(spark):
+    rng = np.random.default_rng(8)
+    ones = rng.standard_normal((8000, 64))
+    pairs = np.stack([ones, ones + 0.3 * rng.standard_normal(ones.shape)], axis=1).reshape(-1, 64)
+    crowd = rng.standard_normal(64) + 0.01 * rng.standard_normal((1000, 64))
+    vectors = np.concatenate([pairs, crowd])
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors), "label": np.zeros(len(vectors), int)}))
+    got = link_neighbours(frame).toPandas().sort_values("vec_id")
+    units = pairs / np.linalg.norm(pairs, axis=1, keepdims=True)
+    linked = (units[::2] * units[1::2]).sum(axis=1) >= 0.93
+    assert linked.sum() > 7000
+    assert got.n_links.tolist() == [*np.repeat(linked, 2).astype(int), *[999] * 1000]
+    assert (got.component_id[1:16000:2].to_numpy() == np.arange(0, 16000, 2) + ~linked).all()
