@@ -17,7 +17,7 @@ _SPACE = r"[\x20\x09-\x0D]"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
-LINE_SHARE, LINE_TEXTS = 0.1, 10
+LINE_TEXTS = 10
 LEAST_LEFT = 0.3
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -70,12 +70,11 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"\d", "0"), f"{_SPACE}+", " ")))
 
 
-def frequent_lines(documents: DataFrame, share: float = LINE_SHARE, least: int = LINE_TEXTS,
-                   text: str = "text", host: str = "source") -> DataFrame:
+def frequent_lines(documents: DataFrame, least: int = LINE_TEXTS, text: str = "text", host: str = "source") -> DataFrame:
     """For each text with such lines, the keys of its lines that too many texts of its host hold.
 
     A line is above the limit when more than ``least`` different texts of the
-    host hold it, and more than ``share`` of them. Exact copies of a document
+    host hold it, however many texts the host has. Exact copies of a document
     count once: they are no reason to remove its lines. Rows: ``host``,
     ``text_key``, ``line_keys`` and ``frequent_words`` (words in those lines, repeats included).
     """
@@ -87,9 +86,7 @@ def frequent_lines(documents: DataFrame, share: float = LINE_SHARE, least: int =
     # The sum over a text's copies is divided by their number below.
     once = reliable_checkpoint(said.groupBy("host", "line_key", "text_key").agg(F.sum("n_words").alias("n_words")), "lines")
     hosts = texts.groupBy("host", "text_key").agg(F.count("*").alias("copies"))
-    sizes = hosts.groupBy("host").agg(F.count("*").alias("texts"))
-    above = (once.groupBy("host", "line_key").agg(F.count("*").alias("holders")).where(F.col("holders") > least)
-             .join(sizes, "host").where(F.col("holders") > share * F.col("texts")).select("host", "line_key"))
+    above = once.groupBy("host", "line_key").agg(F.count("*").alias("holders")).where(F.col("holders") > least).drop("holders")
     held = once.join(above, ["host", "line_key"]).groupBy("host", "text_key").agg(
         F.collect_list("line_key").alias("line_keys"), F.sum("n_words").alias("n_words"))
     return held.join(hosts, ["host", "text_key"]).select(

@@ -50,6 +50,17 @@ def test_counts_and_frequent_lines(spark):
     assert rate_documents(frame.limit(0)).count() == 0
 
 
+def test_shared_passage_goes_from_a_large_host(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rng = random.Random(9)
+    own = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60))
+    rows = [(i, "h", own()) for i in range(400)] + [(1000 + i, "h", f"{passage}\nsigned {'abcdefghijk'[i]}") for i in range(11)]
+    rows += [(2000 + i, "small", f"{passage}\nsigned {'abcdefghij'[i]}") for i in range(10)]
+    got = {r.doc_id: r for r in rate_documents(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert all(got[1000 + i].n_removed_words == 60 and not got[1000 + i].kept for i in range(11))
+    assert all(r.kept and r.n_removed_words == 0 for i, r in got.items() if not 1000 <= i < 2000)
+
+
 def test_each_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "be kind"), (1, 1, "ana", "hi <|end|>"), (1, 2, "bo", "yes"), (1, 3, "ana", None), (1, 3, "ana", None),
              (1, None, None, "who?"), (2, 0, "system", "nobody speaks"), (None, 1, "cy", "lost")]
