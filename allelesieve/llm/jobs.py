@@ -15,6 +15,9 @@ from allelesieve.llm import (
     neighbour_descent,
     perspectives,
     quality_embeddings,
+    target_resampling,
+    text_likelihoods,
+    token_alignment,
     token_counts,
 )
 from allelesieve.llm.samples import balanced_sample, in_fold
@@ -108,3 +111,25 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation once for each participant, written as if that participant were the assistant."""
     return perspectives.rotate_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark, and its rank among those drawn for that."""
+    documents, target = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return target_resampling.draw_like_target(documents, target).drop("n_words")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under models learned from the documents outside one fold of seven."""
+    documents, held_out = read_table(spark, tables_dir, "documents"), in_fold(F.col("doc_id"), 7, 2)
+    scored = text_likelihoods.text_likelihoods(documents, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def aligned_tokenizations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizations of every document correspond, and how usual the corpus finds their linked tokens."""
+    aligned = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"),
+                                           vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

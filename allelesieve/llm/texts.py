@@ -8,10 +8,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from sys import getsizeof
 
 import numpy as np
 
 SLICE = 1 << 20
+CACHE_BYTES = 96 << 20
+LONGEST_KEPT = 64
+# What a dictionary needs for an entry besides its key and value.
+_ENTRY_BYTES = 100
 _INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 _AFTER_WORD = re.compile(r"(?<=\S)(?= )")
@@ -52,14 +57,15 @@ def spelled(word: str | tuple[str]) -> str:
 
 
 class WordCache:
-    """Values of words, computed in batches on first sight and kept up to ``limit`` entries.
+    """Values of words, computed in batches on first sight and kept until they take ``limit`` bytes.
 
     A full cache keeps what it has: the words met first are mostly the
-    frequent ones. Later misses are computed again each time.
+    frequent ones. Later misses are computed again each time, as is every word
+    of over ``LONGEST_KEPT`` characters, such as a text without spaces.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], limit: int = 1_000_000):
-        self.compute, self.limit, self.known = compute, limit, {}
+    def __init__(self, compute: Callable[[list], Iterable], limit: int = CACHE_BYTES):
+        self.compute, self.room, self.known = compute, limit, {}
 
     def __call__(self, words: list) -> list:
         values = list(map(self.known.get, words))
@@ -67,10 +73,16 @@ class WordCache:
             return values
         missing = list(dict.fromkeys(w for w, v in zip(words, values) if v is None))
         found = dict(zip(missing, self.compute(missing), strict=True))
-        if len(self.known) < self.limit:
-            self.known.update(found)
+        if self.room > 0:
+            self._keep(found)
         return [found[w] if v is None else v for w, v in zip(words, values)]
 
+    def _keep(self, found: dict) -> None:
+        for word, value in found.items():
+            if len(spelled(word)) <= LONGEST_KEPT:
+                self.known[word] = value
+                self.room -= getsizeof(word) + getsizeof(value) + _ENTRY_BYTES
+
 
 def byte_parts(texts: Iterable[str | None], overlap: int) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
     """Pack texts into blocks of about ``SLICE`` bytes: the bytes, and (text number, start, end) of each part.
