@@ -94,12 +94,9 @@ def _scored(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    ranks = vocabulary_path("byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, tables_dir, "documents").select(
-        "doc_id", bpe_tree.encode_column(spark, ranks, F.col("text")).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", bpe_tree.decode_column(spark, ranks, F.col("ids")).alias("decoded"))
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    trip = bpe_tree.round_trip(read_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    return trip.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

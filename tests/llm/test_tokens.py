@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from allelesieve.llm.bpe_tree import BytePairTree, decode_column, encode_column
+from allelesieve.llm.bpe_tree import BytePairTree, decode_column, encode_column, round_trip
 from allelesieve.llm.curve_packing import hilbert_keys, pack_documents
 from allelesieve.llm.texts import WordCache, gram_counts, slices, spaced_words, spelled
 from allelesieve.llm.token_counts import count_tokens
@@ -69,6 +70,28 @@ def test_long_texts_count_grams_across_slices(monkeypatch):
     assert (gram_counts(["abcdef" * 5, None, "é"], (1, 3), 8) == whole).all()
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.sampled_from(" \n\tab's1é▁<!　"), max_size=60))
+def test_joined_texts_encode_like_one_pass(text):
+    small, library = _small_leaves_and_library()
+    assert small.encode_text(text) == library.encode_ordinary(text)
+
+
+@lru_cache(maxsize=1)
+def _small_leaves_and_library():
+    ranks = parse_ranks(read_shared_file(vocabulary_path(RANKS)))
+    return (BytePairTree(ranks, leaf=3, leaf_characters=4),
+            tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}))
+
+
+def test_ordinary_texts_are_joined_from_parts(tree, monkeypatch):
+    joins = []
+    monkeypatch.setattr(tree, "join_texts", lambda *sides: joins.append(1) or BytePairTree.join_texts(tree, *sides))
+    text = "an ordinary text of some length, with a few sentences. " * 50
+    assert tree.decode(tree.encode_text(text)).decode() == text
+    assert len(joins) == 3
+
+
 def test_encoding_equals_the_library_and_decodes(spark, documents, ranks):
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     path = vocabulary_path(RANKS)
@@ -76,6 +99,9 @@ def test_encoding_equals_the_library_and_decodes(spark, documents, ranks):
     for row in encoded.withColumn("back", decode_column(spark, path, F.col("tokens"))).collect():
         assert np.frombuffer(row.tokens, "<u4").tolist() == library.encode_ordinary(row.text or "")
         assert bytes(row.back) == (row.text or "").encode()
+    for row in round_trip(documents, path).collect():
+        assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(TEXTS[row.doc_id] or "")
+        assert bytes(row.decoded) == (TEXTS[row.doc_id] or "").encode()
 
 
 def test_counts_equal_the_library(documents):
