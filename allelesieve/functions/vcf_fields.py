@@ -86,10 +86,11 @@ def lenient_double(text: Column, default: float | None = 0.0) -> Column:
     return value if default is None else F.coalesce(value, F.lit(default).cast("double"))
 
 
-def typed_info_field(info: Column | str, key: str, kind: str, n_alts: Column, alt_idx: Column) -> Column:
-    """One typed INFO field of one ALT allele, defaulted to 0 when unusable."""
+def typed_info_field(info: Column | str, key: str, kind: str, n_alts: Column, alt_idx: Column,
+                     per_site: frozenset[str] = PER_SITE_INFO_FIELDS) -> Column:
+    """One typed INFO field of one ALT allele, defaulted to 0 when unusable. A list is no value for a ``per_site`` field."""
     raw = info_value(info, key)
-    if key not in PER_SITE_INFO_FIELDS:
+    if key not in per_site:
         raw = allele_value(raw, n_alts, alt_idx)
     else:
         raw = F.when(F.size(F.split(raw, ",")) == 1, raw)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
-from allelesieve.functions.vcf_fields import VARIANT_INFO_FIELDS, alt_list, typed_info_field
+from allelesieve.functions.vcf_fields import PER_SITE_INFO_FIELDS, VARIANT_INFO_FIELDS, alt_list, typed_info_field
 
 ALLELE_KEY = ("shard_id", "line_no", "alt_idx")
 
@@ -32,10 +32,10 @@ def explode_alleles(records: DataFrame) -> DataFrame:
     )
 
 
-def typed_info_columns(info: str = "info") -> list:
+def typed_info_columns(info: str = "info", per_site: frozenset[str] = PER_SITE_INFO_FIELDS) -> list:
     """The variants table's typed INFO fields for an exploded allele row."""
     return [
-        typed_info_field(info, key, kind, F.col("n_alts"), F.col("alt_idx")).alias(key)
+        typed_info_field(info, key, kind, F.col("n_alts"), F.col("alt_idx"), per_site).alias(key)
         for key, kind in VARIANT_INFO_FIELDS
     ]
 

@@ -19,17 +19,20 @@ FORMAT_SLOTS = ("GT", "AD", "GQ", "PS", "RGQ", "FT")
 
 
 def explode_cells(lines: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """One row per (line, cell) with ``sample_idx`` and the cell's split ``fields``.
+    """One row per line and sample with ``sample_idx`` and the cell's split ``fields``.
 
-    FORMAT slots are computed once per line, before the explode.
+    ``n_samples`` names how many the line's shard lists; a sample without a cell
+    gets an empty one. FORMAT slots are computed once per line, before the explode.
     """
     slots = [G.key_slot("format", key).alias(f"_{key.lower()}_slot") for key in FORMAT_SLOTS]
-    with_slots = lines.select(*keep, "calls", *slots)
+    cells = G.cell_list("calls")
+    missing = F.greatest(F.col("n_samples") - F.size(cells), F.lit(0)).cast("int")
+    with_slots = lines.select(*keep, F.concat(cells, F.array_repeat(F.lit(""), missing)).alias("_cells"), *slots)
     slot_cols = [f"_{key.lower()}_slot" for key in FORMAT_SLOTS]
     return with_slots.select(
         *keep,
         *slot_cols,
-        F.posexplode(G.cell_list("calls")).alias("sample_idx", "_cell"),
+        F.posexplode("_cells").alias("sample_idx", "_cell"),
     ).select(*keep, *slot_cols, F.col("sample_idx").cast("int").alias("sample_idx"), F.split("_cell", ":").alias("_fields"))
 
 
@@ -45,7 +48,8 @@ def sample_table(lines: DataFrame, shards: DataFrame, dense: bool = True, keep:
     ``keep`` names extra line columns to carry (such as chrom or pos).
     """
     base_keep = ("shard_id", "line_no", *keep)
-    cells = explode_cells(lines, base_keep)
+    sizes = bounded_broadcast(shard_sample_lists(shards).select("shard_id", "n_samples"))
+    cells = explode_cells(lines.join(sizes, "shard_id"), base_keep)
     gt_text = _slot("GT")
     if not dense:
         cells = cells.where(G.has_non_ref(gt_text))

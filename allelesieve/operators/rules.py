@@ -14,17 +14,18 @@ from allelesieve.functions.clinical import COMPAT, check_mode, gene_symbols, lis
 from allelesieve.runtime import bounded_broadcast
 
 
-def load_rules(gene_rules: DataFrame) -> DataFrame:
+def load_rules(gene_rules: DataFrame, any_case: bool = False) -> DataFrame:
     """One rule per gene: ``gene, rule, ordinal, rule_name``.
 
-    The gene is trimmed (case kept). Its rule text comes from its last row
-    and is trimmed of white space and carriage returns; ``ordinal`` is its
-    first row number.
+    The gene is trimmed. Its rule text comes from its last row and is trimmed of
+    white space and carriage returns; ``ordinal`` is its first row number. With
+    ``any_case`` spellings that differ in case are one gene, named as in its first row.
     """
     rows = gene_rules.select(
         strip_text("gene").alias("gene"), strip_text("variants_to_report").alias("rule"), F.col("row_no").cast("int")
     )
-    per_gene = rows.groupBy("gene").agg(F.max_by("rule", "row_no").alias("rule"), F.min("row_no").alias("ordinal"))
+    per_gene = rows.groupBy((F.lower("gene") if any_case else F.col("gene")).alias("_key")).agg(
+        F.min_by("gene", "row_no").alias("gene"), F.max_by("rule", "row_no").alias("rule"), F.min("row_no").alias("ordinal"))
     return per_gene.select("gene", "rule", F.col("ordinal").cast("int"), rule_name("rule").alias("rule_name"))
 
 

@@ -93,6 +93,33 @@ def sample_list_check(shards: DataFrame) -> DataFrame:
     )
 
 
+def cohort_cell_order(shards: DataFrame) -> DataFrame:
+    """``shard_id, order``: which of a shard's cells belongs to each person of the cohort order.
+
+    Has the shards that list the cohort's names, in any order. A list that holds
+    a name twice can't be reordered, so it is left out unless it is the cohort
+    order itself. Lists are matched by name once each, not once for each shard.
+    """
+    names = _sample_names(F.col("sample_line"))
+    facts = shard_sample_lists(shards).join(sample_list_check(shards), "shard_id").join(
+        shards.select("shard_id", (F.size(F.array_distinct(names)) == F.size(names)).alias("unique")), "shard_id")
+    usable = facts.where(F.col("matches") | (F.col("same_set") & F.col("unique")))
+    lists = usable.groupBy("list_key", "matches").agg(F.first("n_samples").alias("n"))
+    index = list_sample_index(shards).join(bounded_broadcast(lists), "list_key")
+    places = index.where("matches").select("sample", F.col("sample_idx").alias("place"))
+    moved = index.where("not matches").join(places, "sample").groupBy("list_key").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("place", "sample_idx"))), lambda p: p["sample_idx"]).alias("order"))
+    kept = lists.where("matches and n > 0").select("list_key", F.sequence(F.lit(0), F.col("n").cast("int") - 1).alias("order"))
+    return usable.select("shard_id", "list_key").join(kept.unionByName(moved), "list_key").select("shard_id", "order")
+
+
+def in_cohort_order(calls: F.Column, order: F.Column, missing: str = "./.") -> F.Column:
+    """A line's cells moved to the cohort's order; a person without a cell gets ``missing``."""
+    cells = F.split(calls, "\t")
+    cell = lambda at: F.coalesce(F.nullif(F.get(cells, at), F.lit("")), F.lit(missing))
+    return F.array_join(F.transform(order, cell), "\t")
+
+
 def header_field_spec(shards: DataFrame) -> DataFrame:
     """INFO and FORMAT declarations of each shard header.
 

@@ -9,7 +9,7 @@ the cost of a line that fails is one scan of its site columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import COMPAT
@@ -22,31 +22,37 @@ from allelesieve.runtime import reliable_checkpoint
 from allelesieve.sources.tables import CohortTables
 
 
-def keyed_annotations(tables: CohortTables, fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
-    """Annotations renamed to cohort contigs, one row per site key (lowest id), with the INFO ``fields``."""
-    return key_annotations(annotation_sites(tables.annotations, tables.contig_aliases, fields).drop("info"))
+def keyed_annotations(tables: CohortTables, fields: tuple[str, ...] = ANNOTATION_FIELDS, info: bool = False) -> DataFrame:
+    """Annotations renamed to cohort contigs, one row per site key (lowest id), with the INFO ``fields``.
+
+    ``info`` keeps the whole INFO text as well.
+    """
+    sites = annotation_sites(tables.annotations, tables.contig_aliases, fields)
+    return key_annotations(sites if info else sites.drop("info"))
 
 
 def reportable_annotations(tables: CohortTables, mode: str = COMPAT, panel: DataFrame | None = None,
-                           fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
+                           fields: tuple[str, ...] = ANNOTATION_FIELDS, significance: Column | None = None) -> DataFrame:
     """Keyed annotations that are P/LP and name a panel gene.
 
     Keying comes first: the lowest id decides a site even if another id at
-    that site would pass the filters.
+    that site would pass the filters. ``significance`` replaces the P/LP test;
+    it may use the INFO ``fields`` and, for any other, the text ``info``.
     """
     panel = gene_list(tables.gene_lists, "panel") if panel is None else panel
-    return filter_panel(filter_significance(keyed_annotations(tables, fields), mode), panel, mode)
+    keyed = keyed_annotations(tables, fields, info=significance is not None)
+    return filter_panel(filter_significance(keyed, mode, significance).drop("info"), panel, mode)
 
 
-def stored_reportable_annotations(tables: CohortTables, mode: str = COMPAT,
-                                  fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
+def stored_reportable_annotations(tables: CohortTables, mode: str = COMPAT, fields: tuple[str, ...] = ANNOTATION_FIELDS,
+                                  significance: Column | None = None) -> DataFrame:
     """``reportable_annotations`` computed once and kept in the shared checkpoint folder.
 
     For jobs that use the small annotation side more than once (the allele
     join, its size check, the rule lookup): the annotation pass then runs
     once instead of once per use.
     """
-    return reliable_checkpoint(reportable_annotations(tables, mode, fields=fields))
+    return reliable_checkpoint(reportable_annotations(tables, mode, fields=fields, significance=significance))
 
 
 def pathogenic_alleles(
@@ -78,8 +84,12 @@ def pathogenic_alleles(
 
 
 def variant_rows(alleles: DataFrame) -> DataFrame:
-    """The variants table: one row per allele with annotation and typed INFO fields."""
-    return alleles.select(*ALLELE_KEY, "chrom", "pos", "ref", "alt", "CLNSIG", "GENEINFO", "MC", *typed_info_columns())
+    """The variants table: one row per allele with annotation and typed INFO fields.
+
+    Here a list of as many values as ALTs is read per allele for every field.
+    """
+    return alleles.select(*ALLELE_KEY, "chrom", "pos", "ref", "alt", "CLNSIG", "GENEINFO", "MC",
+                          *typed_info_columns(per_site=frozenset()))
 
 
 def kept_lines(alleles: DataFrame) -> DataFrame:

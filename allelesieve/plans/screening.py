@@ -8,7 +8,7 @@ steps (compound hets, tag lists) shuffle by sample.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import COMPAT, STRICT
@@ -42,23 +42,24 @@ def rules_by_geneinfo(t: CohortTables, select_mode: str = COMPAT, match_mode: st
     allele can have, so attaching rules needs no extra pass over the cohort.
     """
     reportable = reportable_annotations(t, select_mode) if reportable is None else reportable
-    return rule_lookup(reportable, load_rules(t.gene_rules), match_mode)
+    return rule_lookup(reportable, load_rules(t.gene_rules, any_case=match_mode == COMPAT), match_mode)
 
 
-def ruled_alleles(t: CohortTables, mode: str = COMPAT, fields: tuple[str, ...] = ANNOTATION_FIELDS) -> DataFrame:
+def ruled_alleles(t: CohortTables, mode: str = COMPAT, fields: tuple[str, ...] = ANNOTATION_FIELDS,
+                  significance: Column | None = None) -> DataFrame:
     """P/LP panel alleles with the gene and rule that apply to them, and the annotation's INFO ``fields``."""
-    reportable = stored_reportable_annotations(t, mode, fields)
+    reportable = stored_reportable_annotations(t, mode, fields, significance)
     alleles = pathogenic_alleles(t, mode, reportable=reportable)
     return attach_rules_with(alleles, rules_by_geneinfo(t, mode, mode, reportable))
 
 
-def classified_calls(t: CohortTables, mode: str = COMPAT) -> DataFrame:
-    return CA.classify_calls(ruled_alleles(t, mode), t.shards, mode)
+def classified_calls(t: CohortTables, mode: str = COMPAT, significance: Column | None = None) -> DataFrame:
+    return CA.classify_calls(ruled_alleles(t, mode, significance=significance), t.shards, mode)
 
 
-def resolved_findings(t: CohortTables, mode: str = COMPAT) -> DataFrame:
+def resolved_findings(t: CohortTables, mode: str = COMPAT, significance: Column | None = None) -> DataFrame:
     """Findings after compound-het resolution: one row per kept call."""
-    return CA.resolve_compound_hets(classified_calls(t, mode), mode)
+    return CA.resolve_compound_hets(classified_calls(t, mode, significance), mode)
 
 
 def attach_gene_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +99,12 @@ def findings_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings(CohortTables(spark, tables_dir), COMPAT)
 
 
-def screen(t: CohortTables, mode: str = COMPAT) -> DataFrame:
-    """``sample, tags`` for every person with at least one finding."""
-    return CA.findings_by_sample(resolved_findings(t, mode))
+def screen(t: CohortTables, mode: str = COMPAT, significance: Column | None = None) -> DataFrame:
+    """``sample, tags`` for every person with at least one finding.
+
+    ``significance`` is a caller's own test in place of the P/LP test (see ``reportable_annotations``).
+    """
+    return CA.findings_by_sample(resolved_findings(t, mode, significance))
 
 
 def screen_tables(spark: SparkSession, tables_dir: str, mode: str = COMPAT) -> DataFrame:

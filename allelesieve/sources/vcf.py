@@ -2,13 +2,13 @@
 
 Spark's text source reads ``.gz`` through Hadoop's gzip codec but does not
 know the ``.bgz`` suffix, and returns the compressed bytes of such a file
-as if they were text. A compressed file cannot be split either way, and the
-text source keeps no line numbers, which the record frame needs. So files
-are listed by Spark (the ``binaryFile`` source without its content column),
-spread one file per task, and each task streams its file through Python's
-``gzip`` (which reads the concatenated members of BGZF) in Arrow batches
-capped by bytes. Everything after that - splitting lines into fields,
-joins, filters - is plain Spark SQL.
+as if they were text. It also keeps no line numbers, which the record frame
+needs. So files are listed by Spark (the ``binaryFile`` source without its
+content column), and tasks stream them through Python in Arrow batches capped
+by bytes. A large block-gzipped file is cut into byte ranges that many tasks
+read at once; the ranges' line counts tell where each one's numbers start. A
+plain or ordinary gzip file is one task. Everything after that - splitting
+lines into fields, joins, filters - is plain Spark SQL.
 
 A file whose first line does not start with ``##fileformat=VCF`` is not a
 VCF; it yields no records and is listed as rejected.
@@ -22,9 +22,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from allelesieve.runtime import reliable_checkpoint
+from allelesieve.sources.bgzf import is_bgzf, range_lines
 from allelesieve.sources.paths import resolve_path
 
 VCF_NAME = r"(?i)\.vcf(\.gz|\.bgz)?$"
@@ -32,6 +34,8 @@ MAGIC = b"##fileformat=VCF"
 # Flush a batch of lines at this many bytes or rows, whichever comes first.
 BATCH_BYTES = 8 << 20
 BATCH_ROWS = 8192
+# Compressed bytes of a large file that one task reads.
+RANGE_BYTES = 64 << 20
 
 LINES_SCHEMA = pa.schema([("shard_id", pa.string()), ("line_no", pa.int64()), ("line", pa.string())])
 HEADERS_SCHEMA = pa.schema(
@@ -71,35 +75,47 @@ def _decode(raw: bytes) -> str:
     return raw.rstrip(b"\r\n").decode("utf-8", errors="replace")
 
 
+def _range_data_lines(path: str, start: int, end: int) -> Iterator[bytes]:
+    """The data lines of a byte range; a file that isn't block-gzipped belongs to its first range as a whole."""
+    fs, inner = resolve_path(path)
+    with open_text(path) as whole:
+        if not whole.readline().startswith(MAGIC):
+            return
+        with fs.open_input_file(inner) as fh:
+            if is_bgzf(fh):
+                lines = range_lines(fh, start, end)
+            else:
+                lines = whole if start == 0 else ()
+            yield from (raw for raw in lines if not raw.startswith(b"#") and raw.strip())
+
+
+def _range_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each range with its number of data lines."""
+    for batch in batches:
+        n = [sum(1 for _ in _range_data_lines(r["path"], r["start"], r["end"])) for r in batch.to_pylist()]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(n, pa.int64())], [*batch.schema.names, "n"])
+
+
 def _file_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Data lines of every file in the batch, numbered from 1 per file."""
+    """Data lines of every range in the batch, numbered on from the lines before it."""
     for batch in batches:
-        for path, shard in zip(batch.column("path").to_pylist(), batch.column("shard_id").to_pylist()):
-            shards, numbers, lines, size = [], [], [], 0
-            with open_text(path) as fh:
-                first = fh.readline()
-                if not first.startswith(MAGIC):
-                    continue
-                line_no = 0
-                for raw in fh:
-                    if raw.startswith(b"#") or not raw.strip():
-                        continue
-                    line_no += 1
-                    shards.append(shard)
-                    numbers.append(line_no)
-                    lines.append(_decode(raw))
-                    size += len(raw)
-                    if size >= BATCH_BYTES or len(lines) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(shards, pa.string()), pa.array(numbers, pa.int64()), pa.array(lines, pa.string())],
-                            schema=LINES_SCHEMA,
-                        )
-                        shards, numbers, lines, size = [], [], [], 0
+        for part in batch.to_pylist():
+            numbers, lines, size = [], [], 0
+            for line_no, raw in enumerate(_range_data_lines(part["path"], part["start"], part["end"]), part["before"] + 1):
+                numbers.append(line_no)
+                lines.append(_decode(raw))
+                size += len(raw)
+                if size >= BATCH_BYTES or len(lines) >= BATCH_ROWS:
+                    yield _line_batch(part["shard_id"], numbers, lines)
+                    numbers, lines, size = [], [], 0
             if lines:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shards, pa.string()), pa.array(numbers, pa.int64()), pa.array(lines, pa.string())],
-                    schema=LINES_SCHEMA,
-                )
+                yield _line_batch(part["shard_id"], numbers, lines)
+
+
+def _line_batch(shard_id: str, numbers: list[int], lines: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([shard_id] * len(lines), pa.string()), pa.array(numbers, pa.int64()), pa.array(lines, pa.string())],
+        schema=LINES_SCHEMA)
 
 
 def _file_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,9 +153,46 @@ def read_vcf_headers(files: DataFrame) -> DataFrame:
     return _one_file_per_task(files.select("path", "shard_id")).mapInArrow(_file_headers, HEADERS_DDL)
 
 
-def read_vcf_lines(files: DataFrame) -> DataFrame:
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file with the number of bytes that can be cut into ranges: none if it isn't block-gzipped."""
+    for batch in batches:
+        sizes = []
+        for path in batch.column("path").to_pylist():
+            fs, inner = resolve_path(path)
+            with fs.open_input_file(inner) as fh:
+                sizes.append(fh.size() if is_bgzf(fh) else 0)
+        yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("shard_id"), pa.array(sizes, pa.int64())],
+                                         ["path", "shard_id", "length"])
+
+
+def byte_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Cut each file into ranges: ``path, shard_id, start, end`` and ``before``, the data lines of earlier ranges.
+
+    Only files of more than one range are read for their line counts.
+    """
+    sized = _one_file_per_task(files.select("path", "shard_id")).mapInArrow(_sizes, "path string, shard_id string, length bigint")
+    starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes).cast("long"))
+    ranges = sized.select("path", "shard_id", "length", F.explode(starts).alias("start")).select(
+        "path", "shard_id", "start", (F.col("start") + range_bytes).alias("end"), (F.col("length") > range_bytes).alias("cut"))
+    ranges = reliable_checkpoint(ranges, "file-ranges")
+    cut = ranges.where("cut").drop("cut")
+    if cut.isEmpty():
+        return ranges.select("path", "shard_id", "start", "end", F.lit(0).cast("long").alias("before"))
+    counted = reliable_checkpoint(_one_range_per_task(cut).mapInArrow(
+        _range_counts, "path string, shard_id string, start bigint, end bigint, n bigint"), "range-lines")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = counted.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    whole = ranges.where("not cut").drop("cut").withColumn("before", F.lit(0).cast("long"))
+    return numbered.unionByName(whole)
+
+
+def _one_range_per_task(ranges: DataFrame) -> DataFrame:
+    return ranges.repartition(max(1, ranges.count()), "path", "start")
+
+
+def read_vcf_lines(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``shard_id, line_no, line``: every data line of every valid file."""
-    return _one_file_per_task(files.select("path", "shard_id")).mapInArrow(_file_lines, LINES_DDL)
+    return _one_range_per_task(byte_ranges(files, range_bytes)).mapInArrow(_file_lines, LINES_DDL)
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
@@ -168,13 +221,14 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_vcf(spark: SparkSession, location: str | DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_vcf(spark: SparkSession, location: str | DataFrame, range_bytes: int = RANGE_BYTES) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read VCF files into ``(records, shards, rejected)``.
 
     ``location`` is a folder or glob, or a DataFrame with a ``path`` column
     (a shard manifest). ``records`` has the record-frame columns with
     ``shard_id`` taken from the file name; ``shards`` has ``shard_id, path,
-    header, sample_line``; ``rejected`` lists files that are not VCF.
+    header, sample_line``; ``rejected`` lists files that are not VCF. A
+    block-gzipped file of over ``range_bytes`` is read by several tasks.
     """
     if isinstance(location, DataFrame):
         files = location.select("path", shard_stem(F.col("path")).alias("shard_id"))
@@ -183,7 +237,7 @@ def read_vcf(spark: SparkSession, location: str | DataFrame) -> tuple[DataFrame,
     headers = read_vcf_headers(files)
     shards = headers.where("valid").select("shard_id", "path", "header", "sample_line")
     rejected = headers.where(~F.col("valid")).select("shard_id", "path")
-    records = parse_record_lines(read_vcf_lines(files))
+    records = parse_record_lines(read_vcf_lines(files, range_bytes))
     return records, shards, rejected
 
 

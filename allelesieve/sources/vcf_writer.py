@@ -2,7 +2,8 @@
 
 Each kept allele becomes one single-ALT line. Fields declared with
 ``Number=A``, ``R`` or ``G`` keep the elements of that ALT (A: its own; R:
-REF and its own; G, diploid: the three genotypes over REF and that ALT);
+REF and its own; G: the genotypes over REF and that ALT, three or, of a haploid
+call, two);
 other fields are copied. GT is recoded so the ALT is 1 and other ALTs 0.
 The annotation fields copied onto the allele are appended to INFO and
 declared in the header.
@@ -53,6 +54,7 @@ def subset_value(value: Column, number: Column, alt_idx: Column, n_alts: Column)
             (number == "G") & (n == ((n_alts + 1) * (n_alts + 2) / 2).cast("int")),
             F.concat_ws(",", at(F.lit(0)), at(tri), at(tri + alt_idx)),
         )
+        .when((number == "G") & (n == n_alts + 1), F.concat_ws(",", at(F.lit(0)), at(alt_idx)))
         .otherwise(value)
     )
 
@@ -100,8 +102,8 @@ def field_numbers(shards: DataFrame) -> DataFrame:
     return spec.groupBy("shard_id").agg(numbers("INFO").alias("info_numbers"), numbers("FORMAT").alias("format_numbers"))
 
 
-def split_record_lines(alleles: DataFrame, shards: DataFrame) -> DataFrame:
-    """``shard_id, line_no, alt_idx, line``: one single-ALT VCF line per allele row.
+def split_record_lines(alleles: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``shard_id, line_no, alt_idx, line`` and the columns to ``keep``: one single-ALT VCF line per allele row.
 
     ``alleles`` holds exploded alleles with their line's columns (``id``,
     ``qual``, ``filter``, ``info``, ``format``, ``calls``, ``n_alts``) and
@@ -126,7 +128,7 @@ def split_record_lines(alleles: DataFrame, shards: DataFrame) -> DataFrame:
     line = F.concat_ws("\t", *fixed, full_info, F.col("format"), cells)
     sites_only = F.concat_ws("\t", *fixed, full_info)
     return rows.select(
-        "shard_id", "line_no", "alt_idx", F.when(F.col("format") == "", sites_only).otherwise(line).alias("line")
+        "shard_id", "line_no", "alt_idx", *keep, F.when(F.col("format") == "", sites_only).otherwise(line).alias("line")
     )
 
 
