@@ -24,14 +24,14 @@ keyed AS (
 ), keyed_fields AS (
   SELECT chrom, pos, ref, alt, variation_id, dropped,
          {info_text('info', 'CLNSIG')} AS CLNSIG, {info_text('info', 'CLNSIGCONF')} AS CLNSIGCONF,
-         {info_text('info', 'GENEINFO')} AS GENEINFO, {info_text('info', 'MC')} AS MC
+         {info_text('info', 'GENEINFO')} AS GENEINFO, {info_text('info', 'MC')} AS MC, {info_text('info', 'CLNREVSTAT')} AS CLNREVSTAT
   FROM keyed
 )"""
 
 ANNOTATED_CTE = f"""
 {ALLELES_CTE.strip()}, {RENAMED_CTE.strip()}, {KEYED_CTE.strip()},
 annotated AS (
-  SELECT a.*, k.variation_id, k.CLNSIG, k.CLNSIGCONF, k.GENEINFO, k.MC
+  SELECT a.*, k.variation_id, k.CLNSIG, k.CLNSIGCONF, k.GENEINFO, k.MC, k.CLNREVSTAT
   FROM alleles a LEFT JOIN keyed_fields k ON k.chrom = a.chrom AND k.pos = a.pos AND k.ref = a.ref AND k.alt = a.alt
 )"""
 

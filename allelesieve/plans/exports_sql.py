@@ -37,7 +37,7 @@ PATHOGENIC_VARIANT_EXPORT_SQL = f"""
 WITH {kept_cte(False).strip()}
 SELECT shard_id, line_no, alt_idx, chrom, pos, ref, alt, CLNSIG, GENEINFO, MC,
   {as_double(per_alt(info_text('info', 'AF')))} AS AF,
-  {as_long(f"CASE WHEN len(string_split({info_text('info', 'AN')}, ',')) = 1 THEN {info_text('info', 'AN')} END")} AS AN,
+  {as_long(per_alt(info_text('info', 'AN')))} AS AN,
   {as_long(per_alt(info_text('info', 'AC')))} AS AC,
   {as_long(per_alt(info_text('info', 'QUALapprox')))} AS QUALapprox,
   {as_long(per_alt(info_text('info', 'AS_QUALapprox')))} AS AS_QUALapprox,

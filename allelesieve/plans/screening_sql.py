@@ -22,13 +22,13 @@ from allelesieve.plans.cohort_sql import SAMPLE_INDEX_CTE, TAB
 from allelesieve.plans.reference_data_sql import RULES_CTE
 
 
-def kept_cte(strict: bool) -> str:
-    """P/LP alleles in panel genes (``kept``), in the compat or strict reading."""
+def kept_cte(strict: bool, test: str | None = None) -> str:
+    """P/LP alleles in panel genes (``kept``), in the compat or strict reading; ``test`` replaces the P/LP test."""
     return f"""
 {ANNOTATED_CTE.strip()}, {PANEL_CTE.strip()},
 kept AS (
   SELECT * FROM annotated
-  WHERE {significant('CLNSIG', strict)} AND GENEINFO IS NOT NULL AND {in_panel('GENEINFO', strict)}
+  WHERE {test or significant('CLNSIG', strict)} AND GENEINFO IS NOT NULL AND {in_panel('GENEINFO', strict)}
 )"""
 
 
@@ -77,12 +77,12 @@ def verdict(strict: bool) -> str:
   END"""
 
 
-def screen_cte(strict: bool) -> str:
+def screen_cte(strict: bool, test: str | None = None) -> str:
     """``classified`` (hit/het calls) and ``findings`` (after compound-het resolution)."""
     group = "gene" if strict else "GENEINFO"
     tag = "gene" if strict else "GENEINFO"
     return f"""
-{kept_cte(strict).strip()}, {ruled_cte(strict).strip()}, {SAMPLE_INDEX_CTE.strip()},
+{kept_cte(strict, test).strip()}, {ruled_cte(strict).strip()}, {SAMPLE_INDEX_CTE.strip()},
 cells AS (
   SELECT r.*, CAST(generate_subscripts(string_split(r.calls, {TAB}), 1) - 1 AS INTEGER) AS sample_idx,
          unnest(string_split(r.calls, {TAB})) AS cell

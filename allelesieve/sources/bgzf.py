@@ -160,7 +160,8 @@ def write_bgzf_files(lines: DataFrame, out_dir: str, order_by: list[str], file:
 
     dealt = lines.select(F.col(file).alias("file"), F.col(line).alias("line"), *[F.col(c).alias(f"_o{n}") for n, c in enumerate(order_by)])
     keys = ["file", *[f"_o{n}" for n in range(len(order_by))]]
-    ordered = dealt.repartitionByRange(*keys).sortWithinPartitions(*keys).select("file", "line")
+    # Range partitioning looks at its input twice, so the lines are spelled out once before it.
+    ordered = reliable_checkpoint(dealt, "bgzf-lines").repartitionByRange(*keys).sortWithinPartitions(*keys).select("file", "line")
     parts = reliable_checkpoint(ordered.mapInArrow(compress, "file string, part int, path string"), "bgzf-parts-list")
     by_file = parts.groupBy("file").agg(F.sort_array(F.collect_list(F.struct("part", "path"))).alias("parts"))
     return reliable_checkpoint(by_file.mapInArrow(join, "file string, path string"), "bgzf-files")
