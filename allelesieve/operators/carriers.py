@@ -43,23 +43,27 @@ def verdict(rule: Column, n: Column, ploidy: Column, mc: Column, chrom: Column,
     )
 
 
-def classify_calls(ruled: DataFrame, shards: DataFrame, mode: str = COMPAT, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_calls(ruled: DataFrame, shards: DataFrame, mode: str = COMPAT, keep: tuple[str, ...] = (),
+                   allele: Column | None = None) -> DataFrame:
     """One row per (ruled allele, sample) whose call is a ``hit`` or ``het``.
 
     ``ruled`` holds alleles with their line's ``format`` and ``calls`` and
     the columns of ``attach_rules``. Adds ``sample``, ``status`` and ``tag``
     (GENEINFO in compat, the gene in strict; ``_het`` appended for hets), and
     ``cell``, the call's own text. ``keep`` names more columns to carry.
+    ``allele`` is how genotypes spell the row's ALT: its number among the line's
+    ALTs if nothing is given.
     """
     columns = (*CALL_COLUMNS, *keep)
     lines = ruled.select(*columns, G.key_slot("format", "GT").alias("_gt_slot"), "calls")
     cells = lines.select(*columns, "_gt_slot", F.posexplode(G.cell_list("calls")).alias("sample_idx", "cell"))
     alleles = G.gt_alleles(G.cell_field(F.col("cell"), F.col("_gt_slot")))
+    allele = F.col("alt_idx").cast("string") if allele is None else allele
     counted = cells.select(
         *columns,
         "cell",
         F.col("sample_idx").cast("int").alias("sample_idx"),
-        G.count_allele(alleles, F.col("alt_idx").cast("string")).alias("n"),
+        G.count_allele(alleles, allele).alias("n"),
         G.ploidy(alleles).alias("ploidy"),
     ).where(F.col("n") >= 1)
     status = verdict(F.col("rule_name"), F.col("n"), F.col("ploidy"), F.col("MC"), F.col("chrom"), F.col("pos"), mode)

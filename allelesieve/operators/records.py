@@ -91,6 +91,22 @@ def content_key(columns: list[str]) -> F.Column:
     return F.struct(F.xxhash64(*columns).alias("h64"), F.hash(*columns).alias("h32"))
 
 
+def shard_digests(records: DataFrame, shards: DataFrame) -> DataFrame:
+    """``shard_id, lines, digest``: a fingerprint of what each listed shard holds, whatever the order of its lines.
+
+    Each line is hashed with all its genotypes, twice, and the halves of the
+    hashes are summed, so that repeated lines count and partial sums combine
+    before the shuffle. The sample list takes part; line numbers don't.
+    """
+    content = [c for c in RECORD_COLUMNS if c != "line_no"]
+    hashes = records.select("shard_id", F.xxhash64(*content).alias("a"), F.xxhash64(F.lit(1), *content).alias("b"))
+    half = lambda h, high: F.sum(F.shiftrightunsigned(h, 32) if high else F.col(h).bitwiseAND(F.lit((1 << 32) - 1)))
+    sums = hashes.groupBy("shard_id").agg(F.count("*").alias("lines"), F.array(*[half(h, high) for h in "ab" for high in (True, False)]).alias("sums"))
+    listed = shard_sample_lists(shards).select("shard_id", "list_key").join(sums, "shard_id", "left")
+    text = F.concat_ws(":", "list_key", F.coalesce("lines", F.lit(0)).cast("string"), F.col("sums").cast("array<string>"))
+    return listed.select("shard_id", F.coalesce("lines", F.lit(0)).alias("lines"), F.sha2(text, 256).alias("digest"))
+
+
 def line_problems(records: DataFrame, shards: DataFrame) -> DataFrame:
     """``shard_id, line_no, problems`` for every input row (possibly an empty list).
 

@@ -121,6 +121,12 @@ def concat_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return accepted.select("shard_id", "line_no", "chrom", "pos", "ref", "alt", "info", "format", "calls")
 
 
+def shard_content_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A fingerprint of each shard's content, by which an export notices shards that were delivered again with changes."""
+    t = CohortTables(spark, tables_dir)
+    return R.shard_digests(t.records, t.shards)
+
+
 def refused_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shards left out of the combined stream because their sample list differs,
     with ``same_set`` telling whether they hold the cohort's samples in another order."""

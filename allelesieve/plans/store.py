@@ -62,6 +62,11 @@ def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     return rows.join(bounded_broadcast(done), ["run_id", "shard_id"], "left_semi").select("shard_id", *_ROW_COLUMNS)
 
 
+def stored_alleles(rows: DataFrame) -> DataFrame:
+    """Stored rows that hold an ALT, in the form that annotation joins and screens take."""
+    return rows.where(F.col("alt_idx") > 0).withColumns({"alts": F.col("alt"), "n_alts": F.lit(1)})
+
+
 def store_cohort(t: CohortTables, store_dir: str) -> None:
     """Store every listed shard that isn't stored yet."""
     store_dir, run_id = store_dir.rstrip("/"), uuid.uuid4().hex
