@@ -120,12 +120,13 @@ class GatedModel:
         """Read all texts in step, the longest ones first, so that those not yet at their end stay in front."""
         order = np.argsort([-len(text) for text in texts], kind="stable")
         lengths = np.array([len(texts[n]) for n in order])
+        falling = -lengths
         flat = np.concatenate([texts[n] for n in order])
         starts = np.cumsum(lengths) - lengths
         state = np.zeros((len(texts), self.p["hidden"].shape[0]), np.float32)
         words = np.full(len(texts), END)
         for at in range(lengths[0]):
-            going = np.searchsorted(-lengths, -at)
+            going = np.searchsorted(falling, -at)
             step = self._step(state[:going], words[:going])
             state, words = step[0], flat[starts[:going] + at]
             yield order[:going], step, step[2], words
