@@ -3,8 +3,7 @@
 Each kept allele becomes one single-ALT line. Fields declared with
 ``Number=A``, ``R`` or ``G`` keep the elements of that ALT (A: its own; R:
 REF and its own; G: the genotypes over REF and that ALT, three or, of a haploid
-call, two);
-other fields are copied. GT is recoded so the ALT is 1 and other ALTs 0.
+call, two); other fields are copied. GT is recoded so the ALT is 1 and other ALTs 0.
 The annotation fields copied onto the allele are appended to INFO and
 declared in the header.
 
