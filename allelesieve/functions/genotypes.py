@@ -9,6 +9,8 @@ split on ``/`` or ``|``; ``.`` is a missing allele and ``|`` marks phase.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` needs it for every element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def format_keys(fmt: Column | str) -> Column:
     return F.split(_col(fmt), ":")
 

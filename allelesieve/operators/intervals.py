@@ -17,7 +17,7 @@ DEFAULT_FLANK = 1_000_000
 OVERLAP_BIN = 1_000_000
 
 
-def _attribute(attributes: str, key: str) -> F.Column:
+def gtf_attribute(attributes: str, key: str) -> F.Column:
     """First quoted value of a GTF attribute; null when the key is absent."""
     pattern = f'(?:^|;)\\s*{key} "([^"]*)"'
     return F.get(F.regexp_extract_all(F.col(attributes), F.lit(pattern), F.lit(1)), 0)
@@ -30,8 +30,8 @@ def parse_gtf_genes(features: DataFrame) -> DataFrame:
         "start",
         "end",
         "strand",
-        _attribute("attributes", "gene_id").alias("gene_id"),
-        _attribute("attributes", "gene_name").alias("gene_name"),
+        gtf_attribute("attributes", "gene_id").alias("gene_id"),
+        gtf_attribute("attributes", "gene_name").alias("gene_name"),
     )
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from allelesieve.functions.genotypes import computed_once
 from allelesieve.runtime import bounded_broadcast
 
 FIXED_VCF_COLUMNS = 9
@@ -120,6 +121,24 @@ def in_cohort_order(calls: F.Column, order: F.Column, missing: str = "./.") -> F
     return F.array_join(F.transform(order, cell), "\t")
 
 
+def without_samples(lines: DataFrame, shards: DataFrame, left_out: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines and shards as if the people in ``left_out`` (``sample``) had never been listed.
+
+    A person without a cell gets an empty one. The columns to keep are found once for each sample list.
+    """
+    fields = F.split("sample_line", "\t")
+    lists = shard_sample_lists(shards).select("shard_id", "list_key")
+    kept = list_sample_index(shards).join(left_out, "sample", "left_anti").groupBy("list_key").agg(
+        F.sort_array(F.collect_list("sample_idx")).alias("kept"))
+    columns = lists.join(bounded_broadcast(kept), "list_key", "left").select(
+        "shard_id", F.coalesce("kept", F.array().cast("array<int>")).alias("kept"))
+    cells = computed_once(F.split("calls", "\t"), lambda c: F.transform("kept", lambda at: F.coalesce(F.get(c, at), F.lit(""))))
+    names = computed_once(fields, lambda f: F.transform("kept", lambda at: F.get(f, at + FIXED_VCF_COLUMNS)))
+    cut = lines.join(bounded_broadcast(columns), "shard_id").withColumn("calls", F.array_join(cells, "\t")).drop("kept")
+    named = F.concat(F.slice(fields, 1, FIXED_VCF_COLUMNS), names)
+    return cut, shards.join(columns, "shard_id").withColumn("sample_line", F.array_join(named, "\t")).drop("kept")
+
+
 def header_field_spec(shards: DataFrame) -> DataFrame:
     """INFO and FORMAT declarations of each shard header.
 

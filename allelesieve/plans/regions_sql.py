@@ -10,14 +10,14 @@ from __future__ import annotations
 from allelesieve.plans.annotation_sql import PANEL_CTE
 
 
-def _attribute(key: str) -> str:
+def gtf_attribute(key: str) -> str:
     pattern = f'(?:^|;)\\s*{key} "([^"]*)"'
     return f"CASE WHEN regexp_matches(attributes, '{pattern}') THEN regexp_extract(attributes, '{pattern}', 1) END"
 
 
 GENES_CTE = f"""
 genes AS (
-  SELECT seqname AS chrom, start, "end", strand, {_attribute('gene_id')} AS gene_id, {_attribute('gene_name')} AS gene_name
+  SELECT seqname AS chrom, start, "end", strand, {gtf_attribute('gene_id')} AS gene_id, {gtf_attribute('gene_name')} AS gene_name
   FROM gene_features WHERE feature = 'gene'
 ), {PANEL_CTE.strip()},
 selected AS (
