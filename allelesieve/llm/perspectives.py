@@ -32,7 +32,7 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     what the participant says and the mark that ends it. Turns by ``narrators``
     keep their role and have no copy of their own, and neither have turns
     without a speaker, which are written as a nameless user's. A null text is an
-    empty turn. Turns are ordered by number, those without one first; repeated
+    empty turn, and line breaks in names become spaces. Turns are ordered by number, those without one first; repeated
     rows are repeated turns. A dialogue of over ``part_turns`` turns goes on in
     further parts, so that no task ever holds an unbounded one.
     """
@@ -45,8 +45,10 @@ def rotate_perspectives(turns: DataFrame, narrators: tuple[str, ...] = NARRATORS
     views = first.withColumnRenamed("id", "conv").join(voices, F.col("conv").eqNullSafe(F.col("id"))).drop("id")
     seen = numbered.join(views, F.col("conv_id").eqNullSafe(F.col("conv")))
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
+    # A line break would end the header and let the rest of the name read as spoken text.
+    name = F.regexp_replace(_escaped(F.col("speaker")), r"\R", " ")
     head = F.concat(F.lit(_OPEN), F.when(own, "assistant").when(F.col("speaker").isin(*narrators), F.col("speaker"))
-                    .when(F.col("speaker").isNull(), "user").otherwise(F.concat(F.lit("user "), _escaped(F.col("speaker")))),
+                    .when(F.col("speaker").isNull(), "user").otherwise(F.concat(F.lit("user "), name)),
                     F.lit("\n"))
     written = seen.select(
         "conv_id", "perspective", F.floor((F.col("place") - F.col("first")) / part_turns).alias("part"),

@@ -33,7 +33,8 @@ def balanced_sample(documents: DataFrame, labels: DataFrame, label: str, doc_id:
 
     ``labels`` has the ids and labels that may be learned from. Only texts of 1
     to ``longest`` characters are drawn, so that the sample's size in bytes is
-    bounded as well. Rows without an id, label or text are left out.
+    bounded as well. Rows without an id, label or text are left out. Of an id's
+    several labels or texts the smallest is drawn.
     """
     sizes = documents.where(F.length(text).between(1, longest)).select(F.col(doc_id).alias("id"))
     marked = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).alias("label"))
@@ -46,8 +47,9 @@ def balanced_sample(documents: DataFrame, labels: DataFrame, label: str, doc_id:
     for value, total in totals.items():
         rate = F.when(F.col("label") == value, min(1.0, most / len(totals) / total)).otherwise(rate)
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) / 1_000_000
-    chosen = usable.where(place < rate).dropDuplicates(["id"]).limit(most)
+    # Ordered before each limit, so that the sample doesn't depend on how the rows are partitioned.
+    chosen = usable.where(place < rate).groupBy("id").agg(F.min("label").alias("label")).orderBy(place, "id").limit(most)
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.length("text").between(1, longest))
-    drawn = texts.join(F.broadcast(chosen), "id").select("text", "label").limit(most).toArrow().to_pylist()
+    drawn = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text")).select("text", "label").toArrow().to_pylist()
     drawn.sort(key=lambda row: (row["label"], row["text"]))
     return LabelledTexts([row["text"] for row in drawn], [row["label"] for row in drawn], totals)

@@ -94,3 +94,11 @@ def test_sample_is_balanced_and_bounded(spark):
     assert drawn.totals == {0: 300, 1: 2700}
     assert 320 <= len(drawn.texts) <= 400 and 130 <= drawn.labels.count(0) <= 270
     assert balanced_sample(documents.limit(0), labels, "quality").texts == []
+
+
+def test_sample_is_the_same_however_rows_are_partitioned(spark):
+    rows = [(i // 2, f"text {i}") for i in range(400)]
+    labels = spark.createDataFrame([(i, i % 3) for i in range(200)] + [(7, 0)], "doc_id int, label int")
+    drawn = [balanced_sample(spark.createDataFrame(rows, "doc_id int, text string").repartition(n), labels.repartition(n), "label", most=50)
+             for n in (1, 7)]
+    assert drawn[0].texts == drawn[1].texts and drawn[0].labels == drawn[1].labels and 0 < len(drawn[0].texts) <= 50

@@ -75,6 +75,13 @@ def test_each_participant_becomes_the_assistant(spark):
     assert rotate_perspectives(frame.limit(0)).count() == 0
 
 
+def test_line_breaks_in_names_stay_in_the_header(spark):
+    # Made-up names that try to speak for others.
+    turns = spark.createDataFrame([(1, 0, "eve\nI agree", "no"), (1, 1, "bo\r\n", "yes")], "conv_id int, turn int, role string, text string")
+    [bo] = rotate_perspectives(turns).where(F.col("perspective").startswith("bo")).collect()
+    assert bo.text == "<|turn|>user eve I agree\nno<|end|><|turn|>assistant\nyes<|end|>"
+
+
 def test_long_dialogue_goes_on_in_parts(spark):
     frame = spark.range(1000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"),
                                      F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("role"), F.col("id").cast("string").alias("text"))
