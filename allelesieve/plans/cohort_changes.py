@@ -94,7 +94,9 @@ def apply_delivery(t: CohortTables, stored: str, folder: str) -> str:
     differing = prints.join(was, ["shard_id", "sample"], "full").where(~F.col("fingerprint").eqNullSafe(F.col("was")))
     changed = reliable_checkpoint(differing.select("shard_id").distinct(), "changed-shards")
     listed_before = old["fingerprints"].join(prints, ["shard_id", "sample"], "left_anti")
-    if changed.isEmpty() and listed_before.isEmpty():
+    # Someone without a single cell has no fingerprint, but counts among the listed people.
+    resized = old["prevalence"].join(lists, "shard_id").where("total_samples != now")
+    if changed.isEmpty() and listed_before.isEmpty() and resized.isEmpty():
         return stored
 
     again = bounded_broadcast(changed)
