@@ -16,7 +16,7 @@ from allelesieve.llm.vocabularies import vocabulary_path
 A, B = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
 # Made up to hold runs of white space, the space letter of one library, and strings that look like special tokens.
 TEXTS = [None, "", " ", "   ", "a ", "a  b \n c  ", "▁a ▁ b", "\x1c a \x85b", "<|endoftext|> <s> </s> <0x41>", "　 a", "x" * 3000,
-         "été naïve 漢字 123456 \U0001f600 ½", "\x00 a\x00", "over and over " * 20_000, "same text", "same text", "don't we'll"]
+         "see  1  漢  \U0001f600", "été naïve 漢字 123456 \U0001f600 ½", "\x00 a\x00", "over and over " * 20_000, "same text", "same text", "don't we'll"]
 
 
 def tokens(text: str | None) -> tuple[list, list]:
