@@ -86,14 +86,13 @@ def cohort_store_build(spark: SparkSession, tables_dir: str, store_dir: str | No
     t = CohortTables(spark, tables_dir)
     store_dir = store_dir or fresh_dir(spark, "cohort-store")
     store_cohort(t, store_dir)
-    gts = G.line_gt_texts("calls", "format")
-    having = lambda pattern: F.coalesce(F.size(F.filter(gts, lambda g: g.rlike(pattern))), F.lit(0))
+    carriers, missing = G.count_gts("calls", "format", r"(?:[^\t]*[/|])?1(?:[/|][^\t]*)?", r"[.](?:[/|][.])*")
     per_shard = read_store(spark, store_dir).groupBy("shard_id").agg(
         F.count_if(F.col("alt_idx") <= 1).alias("lines"),
         F.count("*").alias("stored_rows"),
         F.min("pos").alias("first_pos"),
         F.max("pos").alias("last_pos"),
-        F.sum(F.when(F.col("alt_idx") > 0, having(r"(^|[/|])1([/|]|$)")).otherwise(0)).alias("carrier_calls"),
-        F.sum(having(r"^[.]([/|][.])*$")).alias("missing_calls"))
+        F.sum(F.when(F.col("alt_idx") > 0, carriers).otherwise(0)).alias("carrier_calls"),
+        F.sum(missing).alias("missing_calls"))
     listed = t.shards.select("shard_id").distinct()
     return listed.join(per_shard, "shard_id", "left").fillna(0, ["lines", "stored_rows", "carrier_calls", "missing_calls"])

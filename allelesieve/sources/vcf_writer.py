@@ -76,18 +76,25 @@ def _annotation_info() -> Column:
 
 
 def split_cells(calls: Column, fmt: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
-    """A line's sample cells cut to one ALT, with GT recoded to it."""
-    keys = F.split(fmt, ":")
+    """A line's sample cells cut to one ALT, with GT recoded to it.
 
-    def cell(c: Column) -> Column:
-        def field(value: Column, i: Column) -> Column:
-            key = F.get(keys, i)
-            number = F.coalesce(F.try_element_at(numbers, key), F.lit("."))
-            return F.when(key == "GT", G.recode_gt(value, alt_idx)).otherwise(subset_value(value, number, alt_idx, n_alts))
+    Most lines have one ALT and genotypes of single digits 0 and 1. Cutting
+    changes nothing in them, so their cells are passed on as they are.
+    """
+    # What to do with each FORMAT field is found once for the line.
+    kinds = F.transform(F.split(fmt, ":"), lambda key: F.when(key == "GT", key).otherwise(
+        F.coalesce(F.try_element_at(numbers, key), F.lit("."))))
+
+    def field(value: Column, kind: Column) -> Column:
+        return (F.when(kind == "GT", G.recode_gt(value, alt_idx))
+                .when(kind.isin("A", "R", "G"), subset_value(value, kind, alt_idx, n_alts)).otherwise(value))
 
-        return F.array_join(F.transform(F.split(c, ":"), field), ":")
+    def cell(c: Column, kinds: Column) -> Column:
+        return F.array_join(F.transform(F.split(c, ":"), lambda value, i: field(value, F.get(kinds, i))), ":")
 
-    return F.when(calls == "", calls).otherwise(F.array_join(F.transform(F.split(calls, "\t"), cell), "\t"))
+    cut = G.computed_once(kinds, lambda k: F.array_join(F.transform(F.split(calls, "\t"), lambda c: cell(c, k)), "\t"))
+    unchanged = (n_alts == 1) & ~fmt.rlike(":GT(:|$)") & ~calls.rlike(r"(?:^|\t)[^:\t]*(?:[2-9]|[0-9]{2})")
+    return F.when((calls == "") | unchanged, calls).otherwise(cut)
 
 
 def field_numbers(shards: DataFrame) -> DataFrame:

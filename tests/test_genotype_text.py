@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
+from allelesieve.sources.vcf_writer import split_cells
 
 token = st.sampled_from(["0", "1", "2", "10", "01", ".", ""])
 sep = st.sampled_from(["/", "|"])
@@ -90,3 +91,19 @@ def test_line_gt_texts_keep_every_cell(spark, lines):
     got = df.select(G.line_gt_texts(F.col("calls"), F.col("format")).alias("g")).collect()
     for cells, row in zip(lines, got):
         assert row["g"] == [c.split(":")[0] for c in cells]
+
+
+def test_cells_are_cut_to_one_alt_by_declared_number(spark):
+    # Made up: plain lines that stay as they are, genotypes that one ALT doesn't explain, and a second ALT.
+    cases = [("GT:AD:PL", 1, 1, "0/1:3,4:1,2,3\t./.", "0/1:3,4:1,2,3\t./."), ("GT:AD", 1, 1, "0/2:3,4\t1|10:5", "0/0:3,4\t1|0:5"),
+             ("AD:GT", 1, 1, "3,4:2/1\t:0/0", "3,4:0/1\t:0/0"), ("GT:AD:PL", 2, 2, "1/2:3,4,5:1,2,3,4,5,6\t\t2", "0/1:3,5:1,4,6\t\t1")]
+    rows = spark.createDataFrame(cases, "format string, k int, n int, calls string, wanted string")
+    numbers = F.create_map(*map(F.lit, ("AD", "R", "PL", "G")))
+    found = rows.select("wanted", split_cells(F.col("calls"), F.col("format"), numbers, F.col("k"), F.col("n")).alias("cut")).collect()
+    assert [r.cut for r in found] == [r.wanted for r in found]
+
+
+def test_genotypes_are_counted_as_whole_cells(spark):
+    rows = spark.createDataFrame([("GT:AD", "\t1:1\t1/1:1\t11:1\t0|1"), ("AD:GT", "1:0/1\t1\t1:."), ("AD", "1"), ("GT", "")], "format string, calls string")
+    one, missing = G.count_gts("calls", "format", r"(?:[^\t]*[/|])?1(?:[/|][^\t]*)?", "[.]")
+    assert [tuple(r) for r in rows.select(one, missing).collect()] == [(3, 0), (1, 1), (0, 0), (0, 0)]
