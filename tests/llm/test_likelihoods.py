@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from allelesieve.llm.gated_model import GatedModel
-from allelesieve.llm.text_likelihoods import text_likelihoods, text_words
+from allelesieve.llm.text_likelihoods import WordTable, count_words, text_likelihoods, text_words, train_model
+from allelesieve.runtime import reliable_checkpoint
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +69,21 @@ def test_base_equals_brute_force_and_model_learns_order(spark):
     assert sum(r.score for r in held_out) > 0.9 * sum(r.base_score for r in held_out)
 
 
+def test_every_training_word_is_learned_once(spark, monkeypatch):
+    learned = []
+
+    def kept(df, purpose):
+        stored = reliable_checkpoint(df, purpose)
+        learned.append(stored.agg(F.sum("words")).first()[0])
+        return stored
+
+    monkeypatch.setattr("allelesieve.llm.text_likelihoods.reliable_checkpoint", kept)
+    documents = spark.createDataFrame([(n, "a " * n, n % 4 > 0) for n in range(200)], "doc_id long, text string, used boolean")
+    table = WordTable.of(count_words(documents, "text", "used"), 150)
+    train_model(documents, "text", "used", table)
+    assert sum(learned) == table.tokens == sum(n + 1 for n in range(200) if n % 4)
+
+
 def test_nothing_to_learn_from(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert [(r.n_known, r.train_tokens, r.base_score) for r in text_likelihoods(documents, F.lit(None).cast("boolean")).collect()] == [(0, 0, 0)] * 2
