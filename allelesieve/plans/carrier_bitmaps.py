@@ -14,6 +14,9 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +32,19 @@ from allelesieve.runtime import bounded_broadcast, fresh_dir, number_rows
 from allelesieve.sources.sinks import write_parquet
 from allelesieve.sources.tables import CohortTables
 
+BLOCK = 1 << 15
 _ALLELE = r"(^|[/|])1([/|]|$)"
 
 
+def set_bits(places: pa.Array) -> pa.Array:
+    """A bitmap of a block for each list of places in it, as Spark's bitmap functions read them."""
+    size = BLOCK // 8
+    bits = np.zeros((len(places), size), np.uint8)
+    rows, at = pc.list_parent_indices(places).to_numpy(), pc.list_flatten(places).to_numpy()
+    np.bitwise_or.at(bits, (rows, at >> 3), (1 << (at & 7)).astype(np.uint8))
+    return pa.array([row.tobytes() for row in bits], pa.binary())
+
+
 def build_carrier_bitmaps(t: CohortTables, store_dir: str) -> str:
     """Write the bitmaps of all stored alleles and return the folder of this run's."""
     spark, store_dir, run_id = t.spark, store_dir.rstrip("/"), uuid.uuid4().hex
@@ -40,25 +53,27 @@ def build_carrier_bitmaps(t: CohortTables, store_dir: str) -> str:
     people = number_rows(names.select("sample").distinct(), ["sample"], "person").select("sample", (F.col("person") - 1).alias("person"))
     write_parquet(people, f"{store_dir}/people/run_id={run_id}")
     people = spark.read.parquet(f"{store_dir}/people/run_id={run_id}")
-    columns = names.join(bounded_broadcast(people), "sample").select("list_key", "sample_idx", "person")
+    numbered = names.join(bounded_broadcast(people), "sample").groupBy("list_key").agg(
+        F.sort_array(F.collect_list(F.struct("sample_idx", "person"))).alias("listed"))
+    numbers = lists.select("shard_id", "list_key", "n_samples").join(
+        bounded_broadcast(numbered.select("list_key", F.col("listed.person").alias("numbers"))), "list_key", "left")
 
     alleles = read_store(spark, store_dir).where(F.col("alt_idx") > 0)
     gts = F.coalesce(G.line_gt_texts("calls", "format"), F.array().cast("array<string>"))
-    copies = F.aggregate("gts", F.lit(0).cast("long"), lambda n, g: n + F.coalesce(G.count_allele(G.gt_alleles(g), F.lit("1")), F.lit(0)))
+    held = lambda g: F.when(g.rlike(_ALLELE), G.count_allele(G.gt_alleles(g), F.lit("1"))).otherwise(0)
+    copies = F.aggregate("gts", F.lit(0).cast("long"), lambda n, g: n + F.coalesce(held(g), F.lit(0)))
     called = F.size(F.filter("gts", lambda g: F.coalesce(g.rlike(r"[^./|]"), F.lit(False)))).cast("long")
-    # Copies of a line are alike in every column, so each row gets a number before its carriers are gathered.
+    # Copies of a line are alike in every column, so each row gets a number by which its blocks belong together.
     rows = alleles.select(*ALLELE_KEY, *SITE_KEY[:2], "ref", "alt", gts.alias("gts"), F.monotonically_increasing_id().alias("row")).join(
-        bounded_broadcast(lists.select("shard_id", "list_key", "n_samples")), "shard_id")
-    counted = rows.select("row", *ALLELE_KEY, *SITE_KEY, "list_key", F.col("n_samples").alias("total_samples"),
-                          called.alias("called_samples"), copies.alias("allele_count"),
-                          F.filter(F.transform("gts", lambda g, i: F.when(g.rlike(_ALLELE), i)), lambda i: i.isNotNull()).alias("carriers"))
-    carried = counted.select("*", F.explode_outer("carriers").alias("sample_idx")).join(
-        bounded_broadcast(columns), ["list_key", "sample_idx"], "left")
-    facts = ["row", *ALLELE_KEY, *SITE_KEY, "total_samples", "called_samples", "allele_count"]
-    # Spark numbers bits from 1.
-    bit = F.col("person") + 1
-    blocks = carried.groupBy(*facts, F.bitmap_bucket_number(bit).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("people"))
+        bounded_broadcast(numbers), "shard_id")
+    carriers = F.transform("gts", lambda g, i: F.when(g.rlike(_ALLELE), F.get("numbers", i)))
+    counted = rows.select("row", *ALLELE_KEY, *SITE_KEY, F.col("n_samples").alias("total_samples"), called.alias("called_samples"),
+                          copies.alias("allele_count"), F.filter(carriers, lambda p: p.isNotNull()).alias("carriers"))
+    # All carriers of a row are at hand, so its bitmaps are made in place, without a row for each of them.
+    block_of = lambda person: F.floor(person / BLOCK) + 1
+    blocks = counted.select("*", F.explode_outer(F.array_distinct(F.transform("carriers", block_of))).alias("block"))
+    places = F.transform(F.filter("carriers", lambda p: block_of(p) == F.col("block")), lambda p: (p % BLOCK).cast("int"))
+    blocks = blocks.withColumn("people", F.arrow_udf(set_bits, "binary")(places)).drop("carriers")
     write_parquet(blocks.sortWithinPartitions("chrom", "pos"), f"{store_dir}/carriers/run_id={run_id}")
     return f"{store_dir}/carriers/run_id={run_id}"
 

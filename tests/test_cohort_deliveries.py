@@ -8,6 +8,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,9 @@ def test_release_files_open_as_they_are(spark, folder, scratch):
     written = {f: os.stat(f"{scratch}/{f}").st_mtime_ns for f in files}
     vcf_release.release_vcfs(t, scratch)
     assert {f for f in files if os.stat(f"{scratch}/{f}").st_mtime_ns != written[f]} == {"combined_filtered.vcf.bgz"}
+
+
+def test_bits_are_set_at_their_places():
+    block = carrier_bitmaps.BLOCK
+    found = carrier_bitmaps.set_bits(pa.array([[0, 9, 9], [], [block - 1]], pa.list_(pa.int32())))
+    assert [int.from_bytes(b.as_py(), "little") for b in found] == [1 | 1 << 9, 0, 1 << block - 1]
