@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
+from allelesieve.functions.genotype_arrays import carriers_of_alt
 from allelesieve.operators.alleles import ALLELE_KEY
 from allelesieve.operators.annotate import SITE_KEY, annotate
 from allelesieve.operators.rules import attach_rules_with
@@ -33,7 +34,6 @@ from allelesieve.sources.sinks import write_parquet
 from allelesieve.sources.tables import CohortTables
 
 BLOCK = 1 << 15
-_ALLELE = r"(^|[/|])1([/|]|$)"
 
 
 def set_bits(places: pa.Array) -> pa.Array:
@@ -59,16 +59,13 @@ def build_carrier_bitmaps(t: CohortTables, store_dir: str) -> str:
         bounded_broadcast(numbered.select("list_key", F.col("listed.person").alias("numbers"))), "list_key", "left")
 
     alleles = read_store(spark, store_dir).where(F.col("alt_idx") > 0)
-    gts = F.coalesce(G.line_gt_texts("calls", "format"), F.array().cast("array<string>"))
-    held = lambda g: F.when(g.rlike(_ALLELE), G.count_allele(G.gt_alleles(g), F.lit("1"))).otherwise(0)
-    copies = F.aggregate("gts", F.lit(0).cast("long"), lambda n, g: n + F.coalesce(held(g), F.lit(0)))
-    called = F.size(F.filter("gts", lambda g: F.coalesce(g.rlike(r"[^./|]"), F.lit(False)))).cast("long")
     # Copies of a line are alike in every column, so each row gets a number by which its blocks belong together.
-    rows = alleles.select(*ALLELE_KEY, *SITE_KEY[:2], "ref", "alt", gts.alias("gts"), F.monotonically_increasing_id().alias("row")).join(
-        bounded_broadcast(numbers), "shard_id")
-    carriers = F.transform("gts", lambda g, i: F.when(g.rlike(_ALLELE), F.get("numbers", i)))
-    counted = rows.select("row", *ALLELE_KEY, *SITE_KEY, F.col("n_samples").alias("total_samples"), called.alias("called_samples"),
-                          copies.alias("allele_count"), F.filter(carriers, lambda p: p.isNotNull()).alias("carriers"))
+    rows = alleles.select(*ALLELE_KEY, *SITE_KEY, F.monotonically_increasing_id().alias("row"),
+                          F.arrow_udf(carriers_of_alt, "called long, copies long, cells array<int>")(G.joined_gts("calls", "format")).alias("found"))
+    carriers = F.filter(F.transform("found.cells", lambda i: F.get("numbers", i)), lambda p: p.isNotNull())
+    counted = rows.join(bounded_broadcast(numbers), "shard_id").select(
+        "row", *ALLELE_KEY, *SITE_KEY, F.col("n_samples").alias("total_samples"), F.col("found.called").alias("called_samples"),
+        F.col("found.copies").alias("allele_count"), carriers.alias("carriers"))
     # All carriers of a row are at hand, so its bitmaps are made in place, without a row for each of them.
     block_of = lambda person: F.floor(person / BLOCK) + 1
     blocks = counted.select("*", F.explode_outer(F.array_distinct(F.transform("carriers", block_of))).alias("block"))

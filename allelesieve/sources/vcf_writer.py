@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from allelesieve.functions import genotypes as G
+from allelesieve.functions.genotype_arrays import cells_of_alt
 from allelesieve.operators.samples import header_field_spec
 from allelesieve.runtime import bounded_broadcast
 
@@ -81,20 +81,12 @@ def split_cells(calls: Column, fmt: Column, numbers: Column, alt_idx: Column, n_
     Most lines have one ALT and genotypes of single digits 0 and 1. Cutting
     changes nothing in them, so their cells are passed on as they are.
     """
-    # What to do with each FORMAT field is found once for the line.
-    kinds = F.transform(F.split(fmt, ":"), lambda key: F.when(key == "GT", key).otherwise(
-        F.coalesce(F.try_element_at(numbers, key), F.lit("."))))
-
-    def field(value: Column, kind: Column) -> Column:
-        return (F.when(kind == "GT", G.recode_gt(value, alt_idx))
-                .when(kind.isin("A", "R", "G"), subset_value(value, kind, alt_idx, n_alts)).otherwise(value))
-
-    def cell(c: Column, kinds: Column) -> Column:
-        return F.array_join(F.transform(F.split(c, ":"), lambda value, i: field(value, F.get(kinds, i))), ":")
-
-    cut = G.computed_once(kinds, lambda k: F.array_join(F.transform(F.split(calls, "\t"), lambda c: cell(c, k)), "\t"))
-    unchanged = (n_alts == 1) & ~fmt.rlike(":GT(:|$)") & ~calls.rlike(r"(?:^|\t)[^:\t]*(?:[2-9]|[0-9]{2})")
-    return F.when((calls == "") | unchanged, calls).otherwise(cut)
+    declared = F.array_join(F.transform(F.split(fmt, ":"), lambda key: F.when(key == "GT", key).otherwise(
+        F.coalesce(F.try_element_at(numbers, key), F.lit(".")))), ":")
+    # The tab marks the start of a genotype. After alleles that stay as they are nothing else may come.
+    recoded = F.concat(F.lit("\t"), calls).rlike(r"\t[01.]?+(?:[/|][01.]?+)*+[^:\t]")
+    changed = (calls != "") & ((n_alts > 1) | fmt.rlike(":GT(:|$)") | recoded)
+    return F.coalesce(F.arrow_udf(cells_of_alt, "string")(F.when(changed, calls), declared, alt_idx, n_alts), calls)
 
 
 def field_numbers(shards: DataFrame) -> DataFrame:
