@@ -6,15 +6,17 @@ Jobs that compare lines of several shards need the same person at the same place
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
+from allelesieve.functions.genotype_arrays import dosage_texts
 from allelesieve.operators.samples import list_sample_index, shard_sample_lists
 from allelesieve.runtime import bounded_broadcast, number_rows, reliable_checkpoint
 
-UNKNOWN = 3
-
 
 def number_people(shards: DataFrame) -> DataFrame:
     """``sample, person``: the people of all shards, numbered from 0 in the order of their names."""
@@ -41,15 +43,20 @@ def with_people(lines: DataFrame, shards: DataFrame, people: DataFrame) -> DataF
 
 
 def dosages(allele: Column) -> Column:
-    """Per person 0, 1 or 2 copies of ``allele``, or ``UNKNOWN`` where the genotype isn't two known alleles.
+    """A text with a digit for each person: 0, 1 or 2 copies of ``allele``, or 3 where the genotype isn't two known alleles.
 
     For lines with ``format``, ``calls`` and the ``places`` of ``with_people``.
     """
-    def copies(gt: Column) -> Column:
-        first, second = F.regexp_extract(gt, "^[0-9]+", 0), F.regexp_extract(gt, "[0-9]+$", 0)
-        both = (first == allele).cast("tinyint") + (second == allele).cast("tinyint")
-        return F.when(gt.rlike("^[0-9]+[/|][0-9]+$"), both).otherwise(F.lit(UNKNOWN)).cast("tinyint")
-
-    gts = F.transform(G.line_gt_texts("calls", "format"), copies)
-    of_person = lambda found: F.transform("places", lambda cell: F.coalesce(F.get(found, cell), F.lit(UNKNOWN).cast("tinyint")))
-    return G.computed_once(gts, of_person)
+    return F.arrow_udf(dosage_texts, "string")(G.joined_gts("calls", "format"), allele, F.col("places"))
+
+
+def carrying_blocks(text: Column, size: int) -> Column:
+    """A line's dosages in blocks of ``size`` people, without blocks in which nobody has a copy or an unknown genotype."""
+    starts = F.sequence(F.lit(0), F.floor((F.length(text) - 1) / size).cast("int"))
+    blocks = F.transform(starts, lambda b: F.struct(b.alias("block"), F.substring(text, b * size + 1, F.lit(size)).alias("text")))
+    return F.filter(blocks, lambda b: b["text"].rlike("[1-3]"))
+
+
+def dosage_matrix(texts: Sequence[str]) -> np.ndarray:
+    """One row a line and one column a person."""
+    return np.frombuffer("".join(texts).encode(), np.uint8).reshape(len(texts), -1) - ord("0")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from allelesieve.functions.vcf_fields import alt_list
-from allelesieve.operators.dosages import dosages, number_people, with_people
+from allelesieve.operators.dosages import carrying_blocks, dosage_matrix, dosages, number_people, with_people
 from allelesieve.runtime import bounded_broadcast, reliable_checkpoint
 
 AUTOSOMES = tuple(f"chr{i}" for i in range(1, 23))
@@ -25,11 +25,6 @@ FIRST_DEGREE = 0.177
 BLOCK = 1024
 
 
-def _matrix(texts: pd.Series) -> np.ndarray:
-    """One row a line and one column a person, from texts with a digit for each person."""
-    return np.frombuffer("".join(texts).encode(), np.uint8).reshape(len(texts), -1) - ord("0")
-
-
 def _compare_blocks(threshold: float, size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def related(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shared = apart = hets = 0
@@ -40,7 +35,7 @@ def _compare_blocks(threshold: float, size: int) -> Callable[[Iterator[pd.DataFr
                 totals = [np.asarray(x, float) for x in (row.hets_a, row.homs_a, row.hets_b, row.homs_b)]
             lines = batch[batch["a"].notna()]
             if len(lines):
-                a, b = _matrix(lines["a"]), _matrix(lines["b"])
+                a, b = dosage_matrix(lines["a"]), dosage_matrix(lines["b"])
                 # Counts of up to 2**24 lines a batch are exact in single precision.
                 count = lambda x, y: (x.T.astype("f4") @ y.astype("f4")).astype(float)
                 shared = shared + count(a == 1, b == 1)
@@ -69,11 +64,9 @@ def related_pairs(records: DataFrame, shards: DataFrame, threshold: float = FIRS
     """
     people = number_people(shards)
     lines = records.where(F.col("chrom").isin(*AUTOSOMES) & (F.size(alt_list("alt")) == 1)).select("shard_id", "format", "calls")
-    texts = with_people(lines, shards, people).select(F.array_join(dosages(F.lit("1")).cast("array<string>"), "").alias("text"))
-    starts = F.sequence(F.lit(0), F.floor((F.length("text") - 1) / size).cast("int"))
-    blocks = F.transform(starts, lambda b: F.struct(b.alias("block"), F.substring(F.col("text"), b * size + 1, F.lit(size)).alias("text")))
+    texts = with_people(lines, shards, people).select(dosages(F.lit("1")).alias("text"))
     held = reliable_checkpoint(texts.where("text != ''").select(
-        F.filter(blocks, lambda b: b["text"].rlike("[1-3]")).alias("blocks")).where(F.size("blocks") > 0), "dosages")
+        carrying_blocks(F.col("text"), size).alias("blocks")).where(F.size("blocks") > 0), "dosages")
 
     # One count for each person who has the ALT somewhere.
     copies = held.select(F.explode("blocks").alias("b")).select("b.block", F.posexplode(F.regexp_extract_all("b.text", F.lit("."), F.lit(0))).alias("place", "n"))

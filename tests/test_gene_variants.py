@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from allelesieve.plans import disruptive, gene_pairs
+from allelesieve.sources.tables import CohortTables
 from tests.cohort_fixture import annotation, list_rows, record, shard_row, write_tables
 
 PEOPLE = [f"p{i}" for i in range(70)]
@@ -56,6 +57,17 @@ def test_pairs_carried_together(spark, folder):
     assert got[110, 130] == got[120, 130] == (1, round(p, 2))
 
 
+def test_small_tiles_give_the_same_pairs(spark, folder):
+    t = CohortTables(spark, folder)
+    found = [sorted(map(tuple, gene_pairs.pair_phase(t, *sizes).collect())) for sizes in ((512, 4096), (2, 16))]
+    assert found[0] == found[1] and len(found[0]) > 3
+
+
+def test_share_that_iteration_hardly_reaches():
+    """Here each step is so much shorter than the last that the iteration seems to stand still before its end."""
+    assert gene_pairs.trans_probability(*np.array([[2, 2, 0, 9, 1]], float).T)[0] < 1e-6
+
+
 def test_trans_probability_follows_the_counts():
     certain = np.array([[0, 10, 0, 0, 4], [0, 10, 5, 5, 1], [10, 10, 3, 0, 2], [3, 3, 3, 3, 3]], float).T
     assert np.allclose(gene_pairs.trans_probability(*certain), [0, 1, 0, 0.5], atol=0.06)
