@@ -23,25 +23,42 @@ AUTOSOMES = tuple(f"chr{i}" for i in range(1, 23))
 # Second-degree relatives lie below this kinship; parents, children and siblings above it.
 FIRST_DEGREE = 0.177
 BLOCK = 1024
+# Lines that are compared in one task.
+LINES = 1 << 15
+
+
+def _block_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many lines each person of a block has once and twice, summed for each batch."""
+    for batch in batches:
+        for block, lines in batch.groupby("block"):
+            x = dosage_matrix(lines["text"])
+            yield pd.DataFrame({"block": [block], "hets": [(x == 1).sum(0)], "homs": [(x == 2).sum(0)]})
+
+
+def _count_shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What two blocks' people have in common on some of the lines: three matrices, one after the other."""
+    sums = 0
+    for batch in batches:
+        i, j = int(batch["i"].iloc[0]), int(batch["j"].iloc[0])
+        a, b = dosage_matrix(batch["a"]), dosage_matrix(batch["b"])
+        # Counts of up to 2**24 lines a batch are exact in single precision.
+        count = lambda x, y: (x.T.astype("f4") @ y.astype("f4")).astype(np.int64)
+        shared = count(a == 1, b == 1)
+        apart = -count(a == 2, b > 0) - count(a > 0, b == 2)
+        hets = -count(a == 1, b == 3) - count(a == 3, b == 1)
+        sums = sums + np.stack([shared, apart, hets])
+    yield pd.DataFrame({"i": [i], "j": [j], "counts": [sums.tobytes()]})
 
 
 def _compare_blocks(threshold: float, size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def related(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared = apart = hets = 0
-        totals = None
+        sums = 0
         for batch in batches:
-            i, j = int(batch["i"].iloc[0]), int(batch["j"].iloc[0])
-            for row in batch[batch["a"].isna()].itertuples():
-                totals = [np.asarray(x, float) for x in (row.hets_a, row.homs_a, row.hets_b, row.homs_b)]
-            lines = batch[batch["a"].notna()]
-            if len(lines):
-                a, b = dosage_matrix(lines["a"]), dosage_matrix(lines["b"])
-                # Counts of up to 2**24 lines a batch are exact in single precision.
-                count = lambda x, y: (x.T.astype("f4") @ y.astype("f4")).astype(float)
-                shared = shared + count(a == 1, b == 1)
-                apart = apart - count(a == 2, b > 0) - count(a > 0, b == 2)
-                hets = hets - count(a == 1, b == 3) - count(a == 3, b == 1)
-        hets_a, homs_a, hets_b, homs_b = totals
+            for row in batch.itertuples():
+                i, j = row.i, row.j
+                hets_a, homs_a, hets_b, homs_b = (np.asarray(x, float) for x in (row.hets_a, row.homs_a, row.hets_b, row.homs_b))
+                sums = sums + np.frombuffer(row.counts, np.int64).reshape(3, len(hets_a), len(hets_b))
+        shared, apart, hets = sums.astype(float)
         apart = apart + homs_a[:, None] + homs_b
         hets = hets + hets_a[:, None] + hets_b
         kinship = np.divide(shared - 2 * apart, hets, out=np.zeros_like(shared), where=hets > 0)
@@ -66,20 +83,23 @@ def related_pairs(records: DataFrame, shards: DataFrame, threshold: float = FIRS
     lines = records.where(F.col("chrom").isin(*AUTOSOMES) & (F.size(alt_list("alt")) == 1)).select("shard_id", "format", "calls")
     texts = with_people(lines, shards, people).select(dosages(F.lit("1")).alias("text"))
     held = reliable_checkpoint(texts.where("text != ''").select(
-        carrying_blocks(F.col("text"), size).alias("blocks")).where(F.size("blocks") > 0), "dosages")
+        carrying_blocks(F.col("text"), size).alias("blocks"), F.monotonically_increasing_id().alias("line")).where(F.size("blocks") > 0), "dosages")
 
-    # One count for each person who has the ALT somewhere.
-    copies = held.select(F.explode("blocks").alias("b")).select("b.block", F.posexplode(F.regexp_extract_all("b.text", F.lit("."), F.lit(0))).alias("place", "n"))
-    totals = copies.groupBy("block", "place").agg(F.count_if(F.col("n") == "1").alias("hets"), F.count_if(F.col("n") == "2").alias("homs"))
+    summed = held.select(F.inline("blocks")).mapInPandas(_block_totals, "block int, hets array<long>, homs array<long>")
+    totals = summed.select("block", F.posexplode(F.arrays_zip("hets", "homs")).alias("place", "n")).groupBy("block", "place").agg(
+        F.sum("n.hets").alias("hets"), F.sum("n.homs").alias("homs"))
     per_block = totals.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "hets", "homs"))).alias("t")).select(
         "block", F.col("t.hets").alias("hets"), F.col("t.homs").alias("homs"))
     per_block = reliable_checkpoint(per_block, "person-totals")
 
-    pairs = held.select("blocks", F.explode("blocks").alias("x")).select("x", F.explode("blocks").alias("y")).where("x.block <= y.block").select(
-        F.col("x.block").alias("i"), F.col("y.block").alias("j"), F.col("x.text").alias("a"), F.col("y.text").alias("b"))
+    # Two blocks may share most lines of the cohort, so these are counted in parts.
+    part = F.pmod("line", F.lit(held.count() // LINES + 1))
+    pairs = held.select("blocks", part.alias("part"), F.explode("blocks").alias("x")).select(
+        "part", "x", F.explode("blocks").alias("y")).where("x.block <= y.block").select(
+        "part", F.col("x.block").alias("i"), F.col("y.block").alias("j"), F.col("x.text").alias("a"), F.col("y.text").alias("b"))
+    counts = pairs.groupBy("i", "j", "part").applyInPandas(_count_shared, "i int, j int, counts binary")
     side = lambda key, s: bounded_broadcast(per_block).select(F.col("block").alias(key), F.col("hets").alias(f"hets_{s}"), F.col("homs").alias(f"homs_{s}"))
-    sums = pairs.select("i", "j").distinct().join(side("i", "a"), "i").join(side("j", "b"), "j")
-    found = pairs.unionByName(sums, allowMissingColumns=True).groupBy("i", "j").applyInPandas(
+    found = counts.join(side("i", "a"), "i").join(side("j", "b"), "j").groupBy("i", "j").applyInPandas(
         _compare_blocks(threshold, size), "person int, other int, kinship double")
     name = lambda key, column: bounded_broadcast(people.select(F.col("person").alias(key), F.col("sample").alias(column)))
     return found.join(name("person", "sample"), "person").join(

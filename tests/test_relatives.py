@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+from allelesieve.operators import kinship
 from allelesieve.operators.kinship import related_pairs
 from allelesieve.plans.relatives import unrelated_prevalence
 from allelesieve.sources.tables import CohortTables
-from tests.cohort_fixture import annotation, list_rows, record, shard_row, write_tables
+from tests.cohort_fixture import SCHEMAS, annotation, list_rows, record, shard_row, write_tables
 
 PEOPLE = ["amy", "bob", "cat", "dan", "eli", "same_as_bob", "unseen"]
 
@@ -40,3 +41,13 @@ def test_relatives_are_found_and_left_out(spark, scratch):
     assert (row.total_samples, row.total_unrelated) == (7, 6)
     assert [row.carrier_count, row.carriers_unrelated] == carried
     assert [(r["sample"], r.other) for r in spark.read.parquet(f"{scratch}/out/related_pairs").collect()] == [("bob", "same_as_bob")]
+
+
+def test_lines_counted_in_parts(spark, monkeypatch):
+    """Seven lines in four parts find the same relatives as in one."""
+    lines = [record("a", i, "chr1", i, "A", "G", ".", "GT", [("0/1", "0/0", "1/1")[(i * k) % 3] for k in (1, 1, 2)]) for i in range(1, 8)]
+    records, shards = (spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in (
+        ("cohort_records", lines), ("cohort_shards", [shard_row("a", ["p", "q", "r"])])))
+    whole = kinship.related_pairs(records, shards, 0.01).collect()
+    monkeypatch.setattr(kinship, "LINES", 2)
+    assert kinship.related_pairs(records, shards, 0.01).collect() == whole and [(r["sample"], r.other) for r in whole] == [("p", "q")]
