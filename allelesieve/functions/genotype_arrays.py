@@ -106,3 +106,35 @@ def cells_of_alt(calls: pa.Array, numbers: pa.Array, alt_idx: pa.Array, n_alts:
     values = pa.array(old + new, pa.string()).take(pa.array(code))
     joined = pc.binary_join(pa.ListArray.from_arrays(fields.offsets, values), ":")
     return pc.if_else(calls.is_valid(), pc.binary_join(pa.ListArray.from_arrays(cells.offsets, joined), "\t"), None)
+
+
+def gts_of_alt(gts: pa.Array, alt_idx: pa.Array) -> pa.Array:
+    """Each line's genotypes, recoded to one ALT, as a list."""
+    cells = pc.split_pattern(gts, "\t")
+    texts = pc.list_flatten(cells).dictionary_encode()
+    size, old = len(texts.dictionary), texts.dictionary.to_pylist()
+    k = alt_idx.to_numpy().astype(np.int64)[pc.list_parent_indices(cells).to_numpy()]
+    different = pa.array(k * size + texts.indices.to_numpy(), pa.int64()).dictionary_encode()
+    new = pa.array([recoded(old[key % size], key // size) for key in different.dictionary.to_pylist()], pa.string())
+    return pa.ListArray.from_arrays(cells.offsets, new.take(different.indices))
+
+
+def _depth(parts: list[str], i: int) -> int:
+    return int(parts[i]) if i < len(parts) and re.fullmatch("-?[0-9]{1,18}", parts[i]) else 0
+
+
+def depths_of_alt(calls: pa.Array, slot: pa.Array, alt_idx: pa.Array) -> pa.Array:
+    """For each cell the depths of REF and one ALT from its field number ``slot``; an empty list without that field."""
+    cells = pc.split_pattern(calls, "\t")
+    fields = pc.split_pattern(pc.list_flatten(cells), ":")
+    line, ends = pc.list_parent_indices(cells).to_numpy(), fields.offsets.to_numpy()
+    wanted = slot.to_numpy()[line]
+    at = ends[:-1] + wanted
+    listed = (wanted >= 0) & (at < ends[1:])
+    texts = pc.list_flatten(fields).take(pa.array(at[listed])).dictionary_encode()
+    size, old = len(texts.dictionary), texts.dictionary.to_pylist()
+    different = pa.array(alt_idx.to_numpy().astype(np.int64)[line[listed]] * size + texts.indices.to_numpy(), pa.int64()).dictionary_encode()
+    split = [(old[key % size].split(","), key // size) for key in different.dictionary.to_pylist()]
+    depths = np.array([(_depth(parts, 0), _depth(parts, k)) for parts, k in split], np.int64).reshape(-1, 2)
+    pairs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(2 * listed)), pa.int32()), pa.array(depths[different.indices.to_numpy()].ravel()))
+    return pa.ListArray.from_arrays(cells.offsets, pairs)

@@ -27,3 +27,9 @@ def test_lists_over_genotypes():
 def test_dosages_follow_the_people():
     places = pa.array([[1, 0, None], [0, 1, 2]], pa.list_(pa.int32()))
     assert GA.dosage_texts(pa.array(["0/2\t2|2", "1/2\t2"]), pa.array(["2", "1"]), places).to_pylist() == ["213", "133"]
+
+
+def test_split_lines_as_lists():
+    assert GA.gts_of_alt(pa.array(["1/2\t./2", "\t2"]), pa.array([2, 1], pa.int32())).to_pylist() == [["0/1", "./1"], ["", "0"]]
+    depths = GA.depths_of_alt(pa.array(["0/1:3,.,5\t.\t0/0:7", "0/1:3"]), pa.array([1, -1], pa.int32()), pa.array([2, 1], pa.int32()))
+    assert depths.to_pylist() == [[[3, 5], [], [7, 0]], [[]]]
