@@ -107,3 +107,11 @@ def test_genotypes_are_counted_as_whole_cells(spark):
     rows = spark.createDataFrame([("GT:AD", "\t1:1\t1/1:1\t11:1\t0|1"), ("AD:GT", "1:0/1\t1\t1:."), ("AD", "1"), ("GT", "")], "format string, calls string")
     one, missing = G.count_gts("calls", "format", r"(?:[^\t]*[/|])?1(?:[/|][^\t]*)?", "[.]")
     assert [tuple(r) for r in rows.select(one, missing).collect()] == [(3, 0), (1, 1), (0, 0), (0, 0)]
+
+
+def test_depths_and_numbers_read_missing_and_malformed_elements_as_zero(spark):
+    texts = {"3,4": ([3, 4], 0), "12": ([12], 12), ".": ([0], 0), "": ([0], 0), "1,.": ([1, 0], 0), ",5": ([0, 5], 0), "x,2,.": ([0, 2, 0], 0),
+             "1.5": ([0], 1), "-4,+5": ([-4, 5], 0), None: ([0], 0)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", G.depth_list(F.col("t"), F.lit(True)).alias("ad"), G.int_field(F.col("t")).alias("n")).collect()
+    assert {r.t: (r.ad, r.n) for r in got} == texts

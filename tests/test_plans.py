@@ -48,6 +48,13 @@ def test_sites_are_filtered_before_samples_are_exploded(spark, sf_small):
     assert "BatchEvalPython" not in tree
 
 
+def test_calls_are_named_by_line_and_typed_in_generated_code(spark, sf_small):
+    tree = plan_text(cohort.sample_table_dense(spark, sf_small), "simple").splitlines()
+    explode_cells = next(i for i, ln in enumerate(tree) if "posexplode(split(calls" in ln)
+    assert not any("Join" in ln for ln in tree[:explode_cells]), "names are looked up once per line, before its cells are exploded"
+    assert not any("lambda" in ln for ln in tree[:explode_cells])
+
+
 def test_prevalence_broadcasts_the_annotation_side(spark, sf_small):
     text = plan_text(screening.panel_prevalence(CohortTables(spark, sf_small)))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
