@@ -7,8 +7,11 @@ import os
 import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from allelesieve.functions.clinical import COMPAT
 from allelesieve.operators.calls import sample_table
+from allelesieve.operators.samples import in_cohort_order
 from allelesieve.plans import cohort, screening
 from allelesieve.plans.pathogenic import kept_lines, pathogenic_alleles
 from allelesieve.sources.tables import CohortTables
@@ -55,6 +58,13 @@ def test_calls_are_named_by_line_and_typed_in_generated_code(spark, sf_small):
     assert not any("lambda" in ln for ln in tree[:explode_cells])
 
 
+def test_reordering_splits_a_line_once_and_not_for_each_person(spark):
+    lines = spark.createDataFrame([("0/1\t\t1/1", [2, 0, 1, 5])], "calls string, order array<int>")
+    moved = lines.select(in_cohort_order(F.col("calls"), F.col("order")).alias("moved"))
+    assert moved.first().moved == "1/1\t0/1\t./.\t./."
+    assert plan_text(moved, "simple").count("split(calls") == 1
+
+
 def test_prevalence_broadcasts_the_annotation_side(spark, sf_small):
     text = plan_text(screening.panel_prevalence(CohortTables(spark, sf_small)))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
