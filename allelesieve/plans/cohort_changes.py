@@ -36,8 +36,9 @@ COUNTS = ("carrier_count", "total_samples", "called_samples", "allele_count")
 
 def person_fingerprints(records: DataFrame, shards: DataFrame) -> DataFrame:
     """``shard_id, sample, fingerprint``: changes with any genotype of the person in the shard, not with the order of lines."""
-    cells = records.select("shard_id", F.struct("line_no", "chrom", "pos", "ref", "alt").alias("line"),
-                           F.posexplode(G.line_gt_texts("calls", "format")).alias("sample_idx", "gt"))
+    # The line's own text is hashed once, not again for each person.
+    lines = records.select("shard_id", F.xxhash64("line_no", "chrom", "pos", "ref", "alt").alias("line"), G.joined_gts("calls", "format").alias("gts"))
+    cells = lines.select("shard_id", "line", F.posexplode(F.split("gts", "\t")).alias("sample_idx", "gt"))
     hashes = cells.select("shard_id", "sample_idx", F.xxhash64("line", "gt").alias("h"))
     # Halves of the hashes are summed, so that no sum overflows.
     sums = hashes.groupBy("shard_id", "sample_idx").agg(F.struct(

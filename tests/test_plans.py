@@ -13,6 +13,7 @@ from allelesieve.functions.clinical import COMPAT
 from allelesieve.operators.calls import sample_table
 from allelesieve.operators.samples import in_cohort_order
 from allelesieve.plans import cohort, screening
+from allelesieve.plans.cohort_changes import person_fingerprints
 from allelesieve.plans.pathogenic import kept_lines, pathogenic_alleles
 from allelesieve.sources.tables import CohortTables
 
@@ -65,6 +66,13 @@ def test_reordering_splits_a_line_once_and_not_for_each_person(spark):
     assert plan_text(moved, "simple").count("split(calls") == 1
 
 
+def test_fingerprints_hash_a_line_before_its_people_are_exploded(spark, sf_small):
+    t = CohortTables(spark, sf_small)
+    tree = plan_text(person_fingerprints(t.records, t.shards), "simple").splitlines()
+    explode_people = next(i for i, ln in enumerate(tree) if "posexplode(split(gts" in ln)
+    assert not any("alt#" in ln for ln in tree[: explode_people + 1])
+
+
 def test_prevalence_broadcasts_the_annotation_side(spark, sf_small):
     text = plan_text(screening.panel_prevalence(CohortTables(spark, sf_small)))
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
