@@ -59,7 +59,10 @@ def subset_value(value: Column, number: Column, alt_idx: Column, n_alts: Column)
 
 
 def split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column) -> Column:
-    """INFO cut to one ALT by each field's declared Number; null where nothing is left."""
+    """INFO cut to one ALT by each field's declared Number; null where nothing is left.
+
+    With a single ALT, as on most lines, every field stays as it is and none is taken apart.
+    """
     entries = F.split(info, ";")
 
     def one(entry: Column) -> Column:
@@ -68,7 +71,8 @@ def split_info(info: Column, numbers: Column, alt_idx: Column, n_alts: Column) -
         number = F.coalesce(F.try_element_at(numbers, key), F.lit("."))
         return F.when(F.instr(entry, "=") > 0, F.concat(key, F.lit("="), subset_value(value, number, alt_idx, n_alts))).otherwise(entry)
 
-    return F.when(info == ".", F.lit(None).cast("string")).otherwise(F.nullif(F.array_join(F.transform(entries, one), ";"), F.lit("")))
+    cut = F.when(n_alts == 1, info).otherwise(F.array_join(F.transform(entries, one), ";"))
+    return F.when(~info.isin(".", ""), F.nullif(cut, F.lit("")))
 
 
 def _annotation_info() -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from allelesieve.plans import vcf_output
+from allelesieve.sources.vcf_writer import split_info
 from tests.cohort_fixture import HEADER, annotation, list_rows, record, shard_row, write_tables
 
 SAMPLES = ["S1", "S2", "S3"]
@@ -56,3 +59,11 @@ def test_combined_equals_accepted_shards_in_order(spark, sf_small, tmp_path):
         expected += [ln for ln in text.splitlines() if not ln.startswith("#")]
     assert [ln for ln in combined if not ln.startswith("#")] == expected
     assert combined[0].startswith("##fileformat") and sum(ln.startswith("#CHROM") for ln in combined) == 1
+
+
+def test_info_of_a_single_alt_is_passed_on_without_looking_fields_up(spark):
+    infos = {"AC=1;DB;AF=0.5": "AC=1;DB;AF=0.5", ".": None, "": None}
+    lines = spark.createDataFrame([(i, 1) for i in infos], "info string, n_alts int")
+    never = F.raise_error(F.lit("looked up")).cast("map<string,string>")
+    cut = lines.select("info", split_info(F.col("info"), never, F.lit(1), F.col("n_alts")).alias("cut")).collect()
+    assert {r.info: r.cut for r in cut} == infos
