@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from allelesieve.llm.token_alignment import align_tokens, count_links, group_labels
-from allelesieve.llm.vocabularies import vocabulary_path
+from allelesieve.llm.texts import WordCache
+from allelesieve.llm.token_alignment import _encode_words, align_tokens, count_links, group_labels
+from allelesieve.llm.vocabularies import read_shared_file, vocabulary_path
 
 A, B = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
 # Made up to hold runs of white space, the space letter of one library, and strings that look like special tokens.
@@ -66,6 +68,19 @@ def test_alignment_equals_brute_force(spark):
     assert count_links(align_tokens(documents.limit(0), A, B)).count() == 0
 
 
+def test_cached_words_take_no_more_memory_than_they_are_counted_for():
+    contents = read_shared_file(A), read_shared_file(B)
+    limit = 1 << 30
+    words = WordCache(lambda missing: _encode_words(*contents, missing), limit)
+    words(["warm", "up"])
+    tracemalloc.start()
+    for n in range(0, 40_000, 1000):
+        words([f"word{k}" for k in range(n, n + 1000)])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(words.known) == 40_002 and held <= limit - words.room
+
+
 @settings(max_examples=300, deadline=None)
 @given(a=st.sets(st.integers(1, 60)), b=st.sets(st.integers(1, 60)))
 def test_labels_are_the_next_common_end(a, b):
