allele_prevalence: count alleles over a line's joined genotypes

Symptom: Counting carriers took 874 CPU seconds per GB of input (862 JVM, 12 GC), nearly all of it in one scan stage.
Evidence: The plan split every genotype into an array of alleles and then ran several lambdas over each sample of each line.
Fix: The genotypes of a line stay one text. Carriers, copies and uncalled samples are counted in it with one regular expression each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 397 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 79 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6518 -> 1474 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 5.35 GB, longest task 120 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1163 -> 382 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 98 -> 26 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,6 +1,6 @@
 """Per-sample operators: unpivoting cells and counting alleles over them.
 
-Counting (prevalence, frequency) works on each line's GT array in place,
+Counting (prevalence, frequency) works on each line's GT text in place,
 with no sample explode and no shuffle. Unpivoting explodes cells and should
 run after site filters, since its output is sites x samples.
 """
@@ -64,34 +64,45 @@ def sample_table(lines: DataFrame, shards: DataFrame, dense: bool = True, keep:
 
 
 def _line_alleles(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    """Lines with ``_gts``: every cell's GT split into allele tokens."""
+    """Lines with ``_gts``: every cell's GT, joined by tabs."""
     return records.select(*keep, _cell_alleles().alias("_gts"))
 
 
 def _cell_alleles() -> F.Column:
-    """Every cell's allele tokens; none at all for a line whose FORMAT has no GT."""
-    gts = F.transform(G.line_gt_texts("calls", "format"), lambda g: G.gt_alleles(g))
-    return F.coalesce(gts, F.array().cast("array<array<string>>"))
+    """Every cell's GT as one text, over which alleles are counted without a step for each cell; empty without any GT."""
+    return F.coalesce(G.joined_gts("calls", "format"), F.lit(""))
+
+
+def _matches(text: F.Column, pattern: F.Column) -> F.Column:
+    return F.regexp_count(text, pattern).cast("long")
 
 
 def _called_samples(gts: F.Column) -> F.Column:
-    return F.size(F.filter(gts, lambda a: F.coalesce(F.exists(a, G.is_present_allele), F.lit(False)))).cast("long")
+    """All cells but those with only missing alleles, of which there are few. A cell's first character rules most out."""
+    cells = F.concat(F.lit("\t"), gts)
+    total = F.octet_length(cells) - F.octet_length(F.replace(cells, F.lit("\t"), F.lit("")))
+    return total - _matches(cells, F.lit(r"\t(?![^./|\t])[.]?(?:[/|][.]?)*+(?![^\t])"))
 
 
 def _called_alleles(gts: F.Column) -> F.Column:
     return F.aggregate(
-        gts,
+        F.transform(F.split(gts, "\t"), lambda g: G.gt_alleles(g)),
         F.lit(0).cast("long"),
         lambda acc, a: acc + F.coalesce(F.size(F.filter(a, G.is_present_allele)), F.lit(0)),
     )
 
 
+def _whole_allele(allele: F.Column) -> F.Column:
+    """Regex for ``allele`` as a whole. It starts with the digits and looks back from them, since most places don't have them."""
+    return F.concat(allele, F.lit(r"(?<![^/|\t]"), allele, F.lit(r")(?![^/|\t])"))
+
+
 def _carriers(gts: F.Column, allele: F.Column) -> F.Column:
-    return F.size(F.filter(gts, lambda a: F.coalesce(F.array_contains(a, allele), F.lit(False)))).cast("long")
+    return _matches(gts, F.concat(_whole_allele(allele), F.lit(r"[^\t]*+")))
 
 
 def _copies(gts: F.Column, allele: F.Column) -> F.Column:
-    return F.aggregate(gts, F.lit(0).cast("long"), lambda acc, a: acc + G.count_allele(a, allele))
+    return _matches(gts, _whole_allele(allele))
 
 
 def allele_counts(records: DataFrame, shards: DataFrame, keep: tuple[str, ...] = ("chrom", "pos", "ref", "alt")) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from allelesieve.functions import genotypes as G
+from allelesieve.operators.calls import allele_counts
 from allelesieve.sources.vcf_writer import split_cells
 
 token = st.sampled_from(["0", "1", "2", "10", "01", ".", ""])
@@ -109,6 +110,29 @@ def test_genotypes_are_counted_as_whole_cells(spark):
     assert [tuple(r) for r in rows.select(one, missing).collect()] == [(3, 0), (1, 1), (0, 0), (0, 0)]
 
 
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.one_of(gt_text(), st.sampled_from(["..", "./..", "1\n"])), min_size=1, max_size=8), min_size=1, max_size=30),
+       st.sampled_from(["GT:AD", "AD:GT"]))
+def test_alleles_are_counted_over_a_whole_line(spark, lines, fmt):
+    texts = ["\t".join(f"{g}:1" if fmt == "GT:AD" else f"1:{g}" for g in gts) for gts in lines]
+    rows = [("a", i, fmt, text, ",".join("ACGTACGTAC")) for i, text in enumerate(texts)]
+    records = spark.createDataFrame(rows, "shard_id string, line_no long, format string, calls string, alt string")
+    counts = allele_counts(records, spark.createDataFrame([("a", "")], "shard_id string, sample_line string"), ("alt",))
+    for r in counts.where("alt_idx in (1, 2, 10)").collect():
+        cells = [re.split("[/|]", g) for g in lines[r.line_no]]
+        copies = [c.count(str(r.alt_idx)) for c in cells]
+        known = [sum(a not in (".", "") for a in c) for c in cells]
+        assert (r.carrier_count, r.allele_count, r.called_samples, r.called_alleles) == (sum(map(bool, copies)), sum(copies), sum(map(bool, known)), sum(known))
+
+
+def test_lines_without_genotypes_count_no_alleles(spark):
+    rows = [("a", 1, "GT", None, "C"), ("a", 1, None, "0/1", "C"), ("a", 2, "AD", "1", "C"), ("b", 1, "GT", "", "C"), ("b", 1, "GT", "1", None)]
+    records = spark.createDataFrame(rows, "shard_id string, line_no long, format string, calls string, alt string")
+    counts = allele_counts(records, spark.createDataFrame([("a", "")], "shard_id string, sample_line string"), ("alt",))
+    found = counts.select("carrier_count", "allele_count", "called_samples", "called_alleles", "total_samples").collect()
+    assert sorted(map(tuple, found), key=str) == [(0, 0, 0, 0, 0)] * 3 + [(0, 0, 0, 0, None)]
+
+
 def test_depths_and_numbers_read_missing_and_malformed_elements_as_zero(spark):
     texts = {"3,4": ([3, 4], 0), "12": ([12], 12), ".": ([0], 0), "": ([0], 0), "1,.": ([1, 0], 0), ",5": ([0, 5], 0), "x,2,.": ([0, 2, 0], 0),
              "1.5": ([0], 1), "-4,+5": ([-4, 5], 0), None: ([0], 0)}

@@ -59,6 +59,12 @@ def test_calls_are_named_by_line_and_typed_in_generated_code(spark, sf_small):
     assert not any("lambda" in ln for ln in tree[:explode_cells])
 
 
+def test_prevalence_is_counted_without_a_step_for_each_genotype(spark, sf_small):
+    tree = plan_text(cohort.allele_prevalence(spark, sf_small), "simple").splitlines()
+    lines = next(i for i, ln in enumerate(tree) if "regexp_replace(calls" in ln)
+    assert not any("lambda" in ln for ln in tree[:lines])
+
+
 def test_reordering_splits_a_line_once_and_not_for_each_person(spark):
     lines = spark.createDataFrame([("0/1\t\t1/1", [2, 0, 1, 5])], "calls string, order array<int>")
     moved = lines.select(in_cohort_order(F.col("calls"), F.col("order")).alias("moved"))
