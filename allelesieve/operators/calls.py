allele_frequency: count called alleles over a line's joined genotypes

Symptom: Allele frequencies took 472 CPU seconds per GB of input (460 JVM, 10 GC), three times what prevalence over the same lines takes.
Evidence: The plan still split each genotype into an array to count the alleles that aren't missing, which prevalence doesn't need.
Fix: Alleles are counted by the separators in the line's genotype text, less the missing ones, which one regular expression finds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1345 -> 405 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 111 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7001 -> 1791 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 5.29 GB, longest task 126 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1291 -> 418 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 108 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -77,19 +77,23 @@ def _matches(text: F.Column, pattern: F.Column) -> F.Column:
     return F.regexp_count(text, pattern).cast("long")
 
 
+def _count_of(text: F.Column, *characters: str) -> F.Column:
+    rest = text
+    for c in characters:
+        rest = F.replace(rest, F.lit(c), F.lit(""))
+    return F.octet_length(text) - F.octet_length(rest)
+
+
 def _called_samples(gts: F.Column) -> F.Column:
     """All cells but those with only missing alleles, of which there are few. A cell's first character rules most out."""
     cells = F.concat(F.lit("\t"), gts)
-    total = F.octet_length(cells) - F.octet_length(F.replace(cells, F.lit("\t"), F.lit("")))
-    return total - _matches(cells, F.lit(r"\t(?![^./|\t])[.]?(?:[/|][.]?)*+(?![^\t])"))
+    return _count_of(cells, "\t") - _matches(cells, F.lit(r"\t(?![^./|\t])[.]?(?:[/|][.]?)*+(?![^\t])"))
 
 
 def _called_alleles(gts: F.Column) -> F.Column:
-    return F.aggregate(
-        F.transform(F.split(gts, "\t"), lambda g: G.gt_alleles(g)),
-        F.lit(0).cast("long"),
-        lambda acc, a: acc + F.coalesce(F.size(F.filter(a, G.is_present_allele)), F.lit(0)),
-    )
+    """All alleles but missing ones. Each has a tab or separator before it."""
+    cells = F.concat(F.lit("\t"), gts)
+    return _count_of(cells, "\t", "/", "|") - _matches(cells, F.lit(r"[/|\t](?![^./|\t])[.]?(?![^/|\t])"))
 
 
 def _whole_allele(allele: F.Column) -> F.Column:

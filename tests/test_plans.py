@@ -7,6 +7,7 @@ import os
 import re
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from allelesieve.functions.clinical import COMPAT
@@ -59,8 +60,9 @@ def test_calls_are_named_by_line_and_typed_in_generated_code(spark, sf_small):
     assert not any("lambda" in ln for ln in tree[:explode_cells])
 
 
-def test_prevalence_is_counted_without_a_step_for_each_genotype(spark, sf_small):
-    tree = plan_text(cohort.allele_prevalence(spark, sf_small), "simple").splitlines()
+@pytest.mark.parametrize("job", [cohort.allele_prevalence, cohort.allele_frequency])
+def test_alleles_are_counted_without_a_step_for_each_genotype(spark, sf_small, job):
+    tree = plan_text(job(spark, sf_small), "simple").splitlines()
     lines = next(i for i, ln in enumerate(tree) if "regexp_replace(calls" in ln)
     assert not any("lambda" in ln for ln in tree[:lines])
 
